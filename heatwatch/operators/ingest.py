@@ -55,7 +55,7 @@ def classify_raw(log: DataFrame) -> DataFrame:
     return parsed.withColumn("_reason", _raw_reason(F.col("_value")))
 
 
-def _reading_columns(value: Column) -> list[Column]:
+def reading_columns(value: Column) -> list[Column]:
     loc = P.field(value, "location")
     return [
         F.when(P.is_text(loc), P.as_text(loc)).alias("location"),
@@ -72,7 +72,7 @@ def decode_readings(records: DataFrame) -> DataFrame:
     """
     c = classify_raw(records)
     valid = F.col("_reason").isNull()
-    location, temperature, humidity = _reading_columns(F.col("_value"))
+    location, temperature, humidity = reading_columns(F.col("_value"))
     return c.select(
         "source_partition", "source_offset", "received_at",
         F.when(valid, location).alias("location"),
@@ -113,7 +113,7 @@ def valid_readings(records: DataFrame) -> DataFrame:
     c = classify_raw(records)
     return c.where(F.col("_reason").isNull()).select(
         "source_partition", "source_offset", "received_at", "_value",
-        *_reading_columns(F.col("_value")))
+        *reading_columns(F.col("_value")))
 
 
 def enrich_readings(records: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def _enriched_reason(value: Column) -> Column:
     date_text = P.as_text(members["date_id"])
     good_date = (
         P.is_text(members["date_id"]) & date_text.rlike(_DATE_TEXT)
-        & F.try_to_date(date_text, F.lit("yyyy-MM-dd")).isNotNull()
+        & F.try_to_date(date_text, "yyyy-MM-dd").isNotNull()
     )
     well_typed = (
         ok("location", P.is_text(members["location"]))
@@ -206,7 +206,7 @@ def _enriched_columns(value: Column) -> dict[str, Column]:
         "feels_like_temperature": P.as_double(f["feels_like_temperature"]),
         "warning_level": F.try_variant_get(f["warning_level"], "$", "int"),
         "time_id": P.as_text(f["time_id"]),
-        "date_id": F.try_to_date(P.as_text(f["date_id"]), F.lit("yyyy-MM-dd")),
+        "date_id": F.try_to_date(P.as_text(f["date_id"]), "yyyy-MM-dd"),
     }
 
 

@@ -35,6 +35,7 @@ def build_session(master: str = "local[*]", app_name: str = "heatwatch",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in {**REQUIRED_SETTINGS, **extra}.items():
         builder = builder.config(key, value)
