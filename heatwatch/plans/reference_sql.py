@@ -1,7 +1,10 @@
 """Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
 
 Each query's SQL is its own file ``sql/<query>.sql`` beside this module, over
-views named after the tables.  The test suite runs them in DuckDB and compares
+views named after the tables.  Files starting with ``_`` are shared fragments
+substituted for ``{complete}`` (no NULL or NaN in any history column) and
+``{busiest_name}`` (name of the station with the most readings); ``{star}``
+stands for the star join.  The test suite runs them in DuckDB and compares
 with the Spark jobs.
 """
 
@@ -12,12 +15,27 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
+def _read(name: str) -> str:
+    with open(os.path.join(SQL_DIR, name), encoding="utf-8") as f:
+        return f.read().strip()
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
+
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text for every ``sql/*.sql`` file."""
+    """Query name -> SQL text for every ``sql/<name>.sql`` file."""
+    fragments = {
+        "{star}": _strip_comments(_read("star_join.sql")),
+        "{complete}": _read("_complete.sql"),
+        "{busiest_name}": _read("_busiest_name.sql"),
+    }
     out = {}
-    if os.path.isdir(SQL_DIR):
-        for fn in sorted(os.listdir(SQL_DIR)):
-            if fn.endswith(".sql"):
-                with open(os.path.join(SQL_DIR, fn), encoding="utf-8") as f:
-                    out[fn[:-4]] = f.read()
+    for fn in sorted(os.listdir(SQL_DIR)):
+        if fn.endswith(".sql") and not fn.startswith("_"):
+            sql = _read(fn)
+            for key, text in fragments.items():
+                sql = sql.replace(key, text)
+            out[fn[:-4]] = sql
     return out
