@@ -31,25 +31,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_payload(payload: Column | str) -> Column:
-    """The payload's JSON value as VARIANT, or NULL when it is not readable.
-
-    ``payload`` is BINARY (or STRING).  A JSON ``null`` document is readable
-    and gives a variant null, which is not an SQL NULL.
-    """
+def parse_attempts(payload: Column | str) -> Column:
+    """Both wrapped parses of a payload: STRUCT<as_array VARIANT, member_ok BOOLEAN,
+    text_ok BOOLEAN>.  Use ``readable_value`` to turn it into the value."""
     body = _col(payload)
     text = body.cast("string")
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant", _STRICT)
     as_member = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), "variant", _STRICT)
-    value = F.try_variant_get(as_array, "$[0]", "variant")
-    second = F.try_variant_get(as_array, "$[1]", "variant")
-    readable = (
-        body.isNotNull() & F.is_valid_utf8(body)
-        & value.isNotNull() & second.isNull() & as_member.isNotNull()
+    return F.struct(
+        as_array.alias("as_array"),
+        as_member.isNotNull().alias("member_ok"),
+        (body.isNotNull() & F.is_valid_utf8(body)).alias("text_ok"),
     )
+
+
+def readable_value(attempts: Column) -> Column:
+    """The JSON value of a readable payload as VARIANT, else NULL (see module notes)."""
+    value = F.try_variant_get(attempts["as_array"], "$[0]", "variant")
+    second = F.try_variant_get(attempts["as_array"], "$[1]", "variant")
+    readable = attempts["text_ok"] & attempts["member_ok"] & value.isNotNull() & second.isNull()
     return F.when(readable, value)
 
 
+def parse_payload(payload: Column | str) -> Column:
+    """The payload's JSON value as VARIANT, or NULL when it is not readable.
+
+    ``payload`` is BINARY (or STRING).  A JSON ``null`` document is readable
+    and gives a variant null, which is not an SQL NULL.
+    """
+    return readable_value(parse_attempts(payload))
+
+
 def json_type(value: Column) -> Column:
     """Type name of a variant: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN,
     OBJECT<...>, ARRAY<...>, VOID for JSON null; NULL for an absent value."""
@@ -61,6 +73,31 @@ def field(value: Column, name: str) -> Column:
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
+_NUMBER_NAMES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
+_INTEGER_NAMES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+
+
+def member_types(value: Column, names: list[str]) -> Column:
+    """STRUCT of the JSON type names of the named members (NULL when absent)."""
+    return F.struct(*[json_type(field(value, n)).alias(n) for n in names])
+
+
+def type_is_number(t: Column) -> Column:
+    return F.coalesce(t.isin(_NUMBER_NAMES) | t.startswith("DECIMAL"), F.lit(False))
+
+
+def type_is_integer(t: Column) -> Column:
+    return F.coalesce(t.isin(_INTEGER_NAMES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit(False))
+
+
+def type_is_text(t: Column) -> Column:
+    return F.coalesce(t == "STRING", F.lit(False))
+
+
+def type_is_null(t: Column) -> Column:
+    return F.coalesce(t == "VOID", F.lit(False))
+
+
 def is_object(value: Column) -> Column:
     return F.coalesce(json_type(value).startswith("OBJECT"), F.lit(False))
 

@@ -3,6 +3,12 @@
 All steps are narrow (row-wise) Column expressions, so they fuse into one
 codegen stage after the single de-duplicating shuffle, and they work the same
 on batch and streaming DataFrames.
+
+Parsing and classifying a payload are the costly steps, and each result is
+used by many later expressions.  ``computed_once`` places such a value behind
+a one-element ``explode``: Catalyst can neither inline it into every
+reference nor push a filter on it below the generator, so every payload is
+parsed and classified exactly once.
 """
 
 from __future__ import annotations
@@ -26,39 +32,49 @@ ENRICHMENT_KEYS = ["feels_like_temperature", "warning_level", "time_id", "date_i
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` = ``value``, evaluated once per row however often it is used."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def with_parsed(log: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_value``: the payload's JSON value as VARIANT (NULL if unreadable)."""
-    return log.withColumn("_value", P.parse_payload(F.col(payload)))
+    attempts = computed_once(log, "_attempts", P.parse_attempts(F.col(payload)))
+    return computed_once(attempts, "_value", P.readable_value(F.col("_attempts"))).drop("_attempts")
 
 
 # ---------------------------------------------------------------- raw readings
 
-def _raw_reason(value: Column) -> Column:
-    t = P.field(value, "temperature")
-    h = P.field(value, "humidity")
-    missing = t.isNull() | h.isNull() | P.is_json_null(t) | P.is_json_null(h)
+RAW_MEMBERS = ["location", "temperature", "humidity"]
+
+
+def _raw_reason(value: Column, types: Column) -> Column:
+    t, h = types["temperature"], types["humidity"]
     return (
         F.when(value.isNull(), F.lit(UNREADABLE))
-        .when(~P.is_object(value), F.lit(NOT_OBJECT))
-        .when(missing, F.lit(MISSING_FIELD))
-        .when(~(P.is_number(t) & P.is_number(h)), F.lit(WRONG_TYPE))
+        .when(t.isNull() | h.isNull(),
+              F.when(P.is_object(value), F.lit(MISSING_FIELD)).otherwise(F.lit(NOT_OBJECT)))
+        .when(P.type_is_null(t) | P.type_is_null(h), F.lit(MISSING_FIELD))
+        .when(~(P.type_is_number(t) & P.type_is_number(h)), F.lit(WRONG_TYPE))
     )
 
 
 def classify_raw(log: DataFrame) -> DataFrame:
-    """Parse raw records and add ``_reason`` (NULL for a valid reading).
+    """Parse raw records and add ``_types`` (JSON types of location,
+    temperature and humidity) and ``_reason`` (NULL for a valid reading).
 
     A valid reading is a JSON object whose temperature and humidity are both
     numbers (NaN and ±Infinity included).  The location is optional.
     """
-    parsed = with_parsed(log)
-    return parsed.withColumn("_reason", _raw_reason(F.col("_value")))
+    parsed = computed_once(with_parsed(log), "_types", P.member_types(F.col("_value"), RAW_MEMBERS))
+    return computed_once(parsed, "_reason", _raw_reason(F.col("_value"), F.col("_types")))
 
 
 def reading_columns(value: Column) -> list[Column]:
+    """location (text or NULL), temperature and humidity of a classified raw record."""
     loc = P.field(value, "location")
     return [
-        F.when(P.is_text(loc), P.as_text(loc)).alias("location"),
+        F.when(P.type_is_text(F.col("_types.location")), P.as_text(loc)).alias("location"),
         P.as_double(P.field(value, "temperature")).alias("temperature"),
         P.as_double(P.field(value, "humidity")).alias("humidity"),
     ]
@@ -159,42 +175,42 @@ def relay(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ------------------------------------------------------------ enriched messages
 
-def _enriched_reason(value: Column) -> Column:
-    members = {name: P.field(value, name) for name in ENRICHED_FIELDS}
+def _enriched_reason(value: Column, types: Column) -> Column:
+    t = {name: types[name] for name in ENRICHED_FIELDS}
     missing = None
-    for m in members.values():
-        missing = m.isNull() if missing is None else (missing | m.isNull())
+    for c in t.values():
+        missing = c.isNull() if missing is None else (missing | c.isNull())
 
     def ok(name: str, test: Column) -> Column:
-        m = members[name]
-        return P.is_json_null(m) | test
+        return P.type_is_null(t[name]) | test
 
-    date_text = P.as_text(members["date_id"])
+    member = {name: P.field(value, name) for name in ("warning_level", "date_id")}
+    date_text = P.as_text(member["date_id"])
     good_date = (
-        P.is_text(members["date_id"]) & date_text.rlike(_DATE_TEXT)
+        P.type_is_text(t["date_id"]) & date_text.rlike(_DATE_TEXT)
         & F.try_to_date(date_text, "yyyy-MM-dd").isNotNull()
     )
+    fits_int = F.try_variant_get(member["warning_level"], "$", "int").isNotNull()
     well_typed = (
-        ok("location", P.is_text(members["location"]))
-        & ok("time_id", P.is_text(members["time_id"]))
-        & ok("temperature", P.is_number(members["temperature"]))
-        & ok("humidity", P.is_number(members["humidity"]))
-        & ok("feels_like_temperature", P.is_number(members["feels_like_temperature"]))
-        & ok("warning_level", P.is_integer(members["warning_level"]))
+        ok("location", P.type_is_text(t["location"]))
+        & ok("time_id", P.type_is_text(t["time_id"]))
+        & ok("temperature", P.type_is_number(t["temperature"]))
+        & ok("humidity", P.type_is_number(t["humidity"]))
+        & ok("feels_like_temperature", P.type_is_number(t["feels_like_temperature"]))
+        & ok("warning_level", P.type_is_integer(t["warning_level"]) & fits_int)
         & ok("date_id", good_date)
     )
     return (
         F.when(value.isNull(), F.lit(UNREADABLE))
-        .when(~P.is_object(value), F.lit(NOT_OBJECT))
-        .when(missing, F.lit(MISSING_FIELD))
+        .when(missing, F.when(P.is_object(value), F.lit(MISSING_FIELD)).otherwise(F.lit(NOT_OBJECT)))
         .when(~well_typed, F.lit(WRONG_TYPE))
     )
 
 
 def classify_enriched(log: DataFrame) -> DataFrame:
-    """Parse enriched records and add ``_reason`` (NULL when loadable)."""
-    parsed = with_parsed(log)
-    return parsed.withColumn("_reason", _enriched_reason(F.col("_value")))
+    """Parse enriched records and add ``_types`` and ``_reason`` (NULL when loadable)."""
+    parsed = computed_once(with_parsed(log), "_types", P.member_types(F.col("_value"), ENRICHED_FIELDS))
+    return computed_once(parsed, "_reason", _enriched_reason(F.col("_value"), F.col("_types")))
 
 
 def _enriched_columns(value: Column) -> dict[str, Column]:
@@ -248,9 +264,10 @@ def fact_rows(records: DataFrame) -> DataFrame:
 def loadable_readings(records: DataFrame) -> DataFrame:
     """Enriched raw readings whose payload holds a ``location`` key with text or
     null, as fact fields with arrival columns; the loader needs the key."""
-    c = valid_readings(records)
-    loc = P.field(F.col("_value"), "location")
-    c = c.where(loc.isNotNull() & (P.is_text(loc) | P.is_json_null(loc)))
+    c = classify_raw(records)
+    loc = F.col("_types.location")
+    c = c.where(F.col("_reason").isNull() & (P.type_is_text(loc) | P.type_is_null(loc))).select(
+        "source_partition", "source_offset", "received_at", *reading_columns(F.col("_value")))
     return to_fact_fields(enrich(c))
 
 
@@ -258,10 +275,10 @@ def raw_load_rejects(records: DataFrame) -> DataFrame:
     """Raw records a direct raw-to-warehouse load sets aside, with a reason:
     the enrichment reasons, or ``missing_field``/``wrong_type`` for the location."""
     c = classify_raw(records)
-    loc = P.field(F.col("_value"), "location")
+    loc = F.col("_types.location")
     reason = F.coalesce(
         F.col("_reason"),
         F.when(loc.isNull(), F.lit(MISSING_FIELD))
-        .when(~(P.is_text(loc) | P.is_json_null(loc)), F.lit(WRONG_TYPE)))
+        .when(~(P.type_is_text(loc) | P.type_is_null(loc)), F.lit(WRONG_TYPE)))
     return c.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "source_partition", "source_offset", "received_at", "payload", "reason")

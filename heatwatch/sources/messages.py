@@ -36,11 +36,17 @@ def read_message_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
+def distinct_records(log: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per record position; redelivered copies collapse into one.
 
-    Copies repeat the whole row, so a grouping on all four columns keeps one
-    per position.  It plans as a partial hash aggregate before the shuffle, so
-    copies landing in the same input split are merged map-side.
+    The log is hash-partitioned on the record position into ``partitions``
+    (default ``spark.sql.shuffle.partitions``) and copies, which repeat the
+    whole row, are dropped by a hash aggregate that reuses that partitioning:
+    a single shuffle.  The partition count is explicit because decoding after
+    this shuffle is CPU-bound; left to adaptive coalescing, a log that is small
+    in bytes would be decoded by a single task.
     """
-    return log.dropDuplicates(MESSAGE_KEY + ["received_at", "payload"])
+    if partitions is None:
+        partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return log.repartition(partitions, *MESSAGE_KEY).dropDuplicates(
+        MESSAGE_KEY + ["received_at", "payload"])
