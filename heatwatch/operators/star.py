@@ -20,11 +20,27 @@ from heatwatch.sources.warehouse import Warehouse
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Outcome of earlier size checks: (session, plan hash, input files, limit) -> fits.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows.  The outcome is remembered for the
+    same plan over the same files in the same session, so a dimension is
+    checked once rather than once per query.
+    """
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _SIZE_CHECKS[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``
+    (left to a shuffle join)."""
+    return F.broadcast(df) if fits_in_broadcast(df, max_rows) else df
 
 
 def star_join(wh: Warehouse, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
