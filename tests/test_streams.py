@@ -108,3 +108,36 @@ def test_live_tables_equal_batch(spark, small_dir):
     period = jobs.rollup_day(spark, small_dir).where(
         F.col("label").isin("2024-11-15", "2025-1-15") | (F.col("year") == 2024) & (F.col("month") == 12))
     assert_same_rows([tuple(r) for r in day.collect()], [tuple(r) for r in period.collect()])
+
+
+def test_relay_stream_equals_batch(spark, small_dir):
+    streamed = {(r.source_partition, r.source_offset): r for r in jobs.relay_payloads(spark, small_dir).collect()}
+    forwarded, _ = jobs.ingest.relay(jobs._raw_records(spark, small_dir))
+    batch = {(r.source_partition, r.source_offset): r for r in forwarded.collect()}
+    assert streamed.keys() == batch.keys()
+    from tests.oracle import same_json
+    for k, r in streamed.items():
+        assert r.received_at == batch[k].received_at
+        assert same_json(json.loads(r.payload), json.loads(batch[k].payload))
+
+
+def test_read_streams_equal_batch_decoding(spark, small_dir):
+    raw = [tuple(r) for r in jobs.read_raw_stream(spark, small_dir).collect()]
+    assert_same_rows(raw, [tuple(r) for r in jobs.decode_readings(spark, small_dir).collect()])
+    enriched = jobs.read_enriched_stream(spark, small_dir)
+    assert enriched.columns == ["source_partition", "source_offset", "received_at", "location", "temperature",
+                                "humidity", "feels_like_temperature", "warning_level", "time_id", "date_id"]
+    batch = jobs.ingest.decode_enriched(jobs._enriched_records(spark, small_dir))
+    assert_same_rows([tuple(r) for r in enriched.collect()], [tuple(r) for r in batch.collect()])
+
+
+def test_keyed_messages_in_arrival_order(spark, small_dir):
+    out = jobs.write_json_stream(spark, small_dir)
+    files = spark.read.parquet(*[p for p in out.inputFiles()]).select(
+        "key", "received_at", "source_partition", "source_offset", F.input_file_name().alias("f"))
+    rows = files.collect()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r.key, set()).add(r.f)
+    assert all(len(fs) == 1 for fs in by_key.values())
+    assert out.count() == jobs.encode_readings(spark, small_dir).count()
