@@ -2,13 +2,16 @@
 
 The rows are range-partitioned and sorted on the arrival order, tagged with
 their partition and position, and materialised with a reliable checkpoint (so
-the partitioning is fixed, and survives executor loss).  Per-partition row
+the partitioning is fixed, and survives executor loss).  The input is
+persisted while this runs: the range partitioner samples it and the
+checkpoint writes it, and neither should recompute the rows' lineage.  Per-partition row
 counts - one row per partition - are prefix-summed into offsets and joined
 back.  Every step is distributed; only the counts table is small.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +33,16 @@ def assign_ids(rows: DataFrame, after: int, order: list[str] | None = None,
     order: received_at, source_partition, source_offset), with no gaps."""
     order = order or ARRIVAL_ORDER
     checkpoint_root(rows.sparkSession)
-    tagged = (
-        rows.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    source = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (
+            source.orderBy(*order)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_pos", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        source.unpersist()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     # One row per partition: the prefix sum runs over a handful of rows.
     offsets = sizes.withColumn(

@@ -100,10 +100,7 @@ def decode_readings(records: DataFrame) -> DataFrame:
 
 def reject_raw(records: DataFrame) -> DataFrame:
     """Raw records that cannot be enriched, with the first failing reason."""
-    c = classify_raw(records)
-    return c.where(F.col("_reason").isNotNull()).select(
-        "source_partition", "source_offset", "received_at", "payload",
-        F.col("_reason").alias("reason"))
+    return rejected_records(classify_raw(records))
 
 
 def enrich(readings: DataFrame, clock: Column | str = "received_at") -> DataFrame:
@@ -124,11 +121,14 @@ def enrich(readings: DataFrame, clock: Column | str = "received_at") -> DataFram
     )
 
 
-def valid_readings(records: DataFrame) -> DataFrame:
-    """Valid raw readings, keeping the parsed payload in ``_value``."""
-    c = classify_raw(records)
+def valid_readings(records: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Valid raw readings, keeping the parsed payload in ``_value``.
+
+    Pass ``classified`` (``classify_raw`` output) to reuse an existing classification.
+    """
+    c = classified if classified is not None else classify_raw(records)
     return c.where(F.col("_reason").isNull()).select(
-        "source_partition", "source_offset", "received_at", "_value",
+        "source_partition", "source_offset", "received_at", "_value", "_types",
         *reading_columns(F.col("_value")))
 
 
@@ -163,7 +163,11 @@ def relay(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(forwarded, unreadable)``; nothing beyond readability is checked.
     """
-    parsed = with_parsed(records)
+    return relay_parsed(with_parsed(records))
+
+
+def relay_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``relay`` over records already carrying ``_value`` (``with_parsed``)."""
     forwarded = parsed.where(F.col("_value").isNotNull()).select(
         "source_partition", "source_offset", "received_at",
         P.to_json_text(F.col("_value")).alias("payload"))
@@ -226,25 +230,33 @@ def _enriched_columns(value: Column) -> dict[str, Column]:
     }
 
 
-def decode_enriched(records: DataFrame) -> DataFrame:
-    """Loadable enriched messages as typed rows (message field names)."""
-    c = classify_enriched(records)
+def loadable_messages(classified: DataFrame) -> DataFrame:
+    """Typed rows of the loadable records of ``classify_enriched`` output."""
     cols = _enriched_columns(F.col("_value"))
-    return c.where(F.col("_reason").isNull()).select(
+    return classified.where(F.col("_reason").isNull()).select(
         "source_partition", "source_offset", "received_at",
         *[cols[name].alias(name) for name in
           ["location", "temperature", "humidity", "feels_like_temperature",
            "warning_level", "time_id", "date_id"]])
 
 
-def reject_enriched(records: DataFrame) -> DataFrame:
-    """Enriched records that cannot become fact rows, with the first reason."""
-    c = classify_enriched(records)
-    return c.where(F.col("_reason").isNotNull()).select(
+def rejected_records(classified: DataFrame) -> DataFrame:
+    """Records of a classified log that were set aside, with their reason."""
+    return classified.where(F.col("_reason").isNotNull()).select(
         "source_partition", "source_offset", "received_at", "payload",
         F.col("_reason").alias("reason"))
 
 
+def decode_enriched(records: DataFrame) -> DataFrame:
+    """Loadable enriched messages as typed rows (message field names)."""
+    return loadable_messages(classify_enriched(records))
+
+
+def reject_enriched(records: DataFrame) -> DataFrame:
+    """Enriched records that cannot become fact rows, with the first reason."""
+    return rejected_records(classify_enriched(records))
+
+
 def to_fact_fields(messages: DataFrame) -> DataFrame:
     """The seven fact fields of decoded messages, ``location`` renamed ``location_id``."""
     return messages.select(
@@ -261,20 +273,28 @@ def fact_rows(records: DataFrame) -> DataFrame:
     return to_fact_fields(decode_enriched(records))
 
 
-def loadable_readings(records: DataFrame) -> DataFrame:
+def classified_fact_rows(classified: DataFrame) -> DataFrame:
+    """Fact-row fields of a classified enriched log."""
+    return to_fact_fields(loadable_messages(classified))
+
+
+def loadable_readings(records: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Enriched raw readings whose payload holds a ``location`` key with text or
-    null, as fact fields with arrival columns; the loader needs the key."""
-    c = classify_raw(records)
+    null, as fact fields with arrival columns; the loader needs the key.
+
+    Pass ``classified`` (``classify_raw`` output) to reuse an existing classification.
+    """
+    c = classified if classified is not None else classify_raw(records)
     loc = F.col("_types.location")
     c = c.where(F.col("_reason").isNull() & (P.type_is_text(loc) | P.type_is_null(loc))).select(
         "source_partition", "source_offset", "received_at", *reading_columns(F.col("_value")))
     return to_fact_fields(enrich(c))
 
 
-def raw_load_rejects(records: DataFrame) -> DataFrame:
+def raw_load_rejects(records: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Raw records a direct raw-to-warehouse load sets aside, with a reason:
     the enrichment reasons, or ``missing_field``/``wrong_type`` for the location."""
-    c = classify_raw(records)
+    c = classified if classified is not None else classify_raw(records)
     loc = F.col("_types.location")
     reason = F.coalesce(
         F.col("_reason"),

@@ -136,12 +136,15 @@ def load_enriched(spark: SparkSession, data_dir: str, target: str | None = None)
     records = _enriched_records(spark, data_dir)
     handled = batches.read_batches(spark, f"{target}/positions")
     fresh = not_yet_seen(records, handled).persist()
+    classified = ingest.classify_enriched(fresh).persist()
     load_id = 0 if handled is None else int(handled.agg(F.max(batches.BATCH_COLUMN)).first()[0]) + 1
     after = highest_id(existing if loaded is None else
                        existing.select("id").unionByName(loaded.select("id")))
-    batches.write_batch(numbered_facts(ingest.fact_rows(fresh), after), f"{target}/facts", load_id)
-    batches.write_batch(ingest.reject_enriched(fresh), f"{target}/rejects", load_id)
+    facts = numbered_facts(ingest.classified_fact_rows(classified), after)
+    batches.write_batch(facts, f"{target}/facts", load_id)
+    batches.write_batch(ingest.rejected_records(classified), f"{target}/rejects", load_id)
     batches.write_batch(fresh.select("source_partition", "source_offset"), f"{target}/positions", load_id)
+    classified.unpersist()
     fresh.unpersist()
     return target
 

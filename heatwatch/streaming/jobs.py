@@ -102,10 +102,12 @@ def relay_stream(spark: SparkSession, raw_path: str, folders: StreamFolders,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = _persisted(fresh_records(batch, folders, batch_id))
-        forwarded, rejected = ingest.relay(records)
+        parsed = _persisted(ingest.with_parsed(records))
+        forwarded, rejected = ingest.relay_parsed(parsed)
         batches.write_batch(forwarded, folders.path("forwarded"), batch_id)
         batches.write_batch(rejected, folders.path(REJECTS), batch_id)
         _record_positions(records, folders, batch_id)
+        parsed.unpersist()
         records.unpersist()
 
     run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
@@ -125,11 +127,8 @@ def enrich_stream(spark: SparkSession, raw_path: str, folders: StreamFolders,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = _persisted(fresh_records(batch, folders, batch_id))
-        classified = ingest.classify_raw(records)
-        valid = classified.where(F.col("_reason").isNull()).select(
-            "source_partition", "source_offset", "received_at", "_value",
-            *ingest.reading_columns(F.col("_value")))
-        enriched = ingest.enrich(valid)
+        classified = _persisted(ingest.classify_raw(records))
+        enriched = ingest.enrich(ingest.valid_readings(records, classified))
         out = enriched.select(
             "source_partition", "source_offset", "received_at",
             F.col("location").alias("key"),
@@ -140,11 +139,9 @@ def enrich_stream(spark: SparkSession, raw_path: str, folders: StreamFolders,
                                 sort_within=["key", "received_at", "source_partition", "source_offset"])
         else:
             batches.write_batch(out, folders.path("enriched"), batch_id)
-        rejected = classified.where(F.col("_reason").isNotNull()).select(
-            "source_partition", "source_offset", "received_at", "payload",
-            F.col("_reason").alias("reason"))
-        batches.write_batch(rejected, folders.path(REJECTS), batch_id)
+        batches.write_batch(ingest.rejected_records(classified), folders.path(REJECTS), batch_id)
         _record_positions(records, folders, batch_id)
+        classified.unpersist()
         records.unpersist()
 
     run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
@@ -164,8 +161,10 @@ def decode_stream(spark: SparkSession, log_path: str, folders: StreamFolders,
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = _persisted(fresh_records(batch, folders, batch_id))
         if enriched_log:
-            batches.write_batch(ingest.decode_enriched(records), folders.path("decoded"), batch_id)
-            batches.write_batch(ingest.reject_enriched(records), folders.path(REJECTS), batch_id)
+            classified = _persisted(ingest.classify_enriched(records))
+            batches.write_batch(ingest.loadable_messages(classified), folders.path("decoded"), batch_id)
+            batches.write_batch(ingest.rejected_records(classified), folders.path(REJECTS), batch_id)
+            classified.unpersist()
         else:
             batches.write_batch(ingest.decode_readings(records), folders.path("decoded"), batch_id)
         _record_positions(records, folders, batch_id)
@@ -177,28 +176,35 @@ def decode_stream(spark: SparkSession, log_path: str, folders: StreamFolders,
 
 # ----------------------------------------------------------------- loading
 
-def _load_handler(folders: StreamFolders, base_top_id: int,
+def load_handler(folders: StreamFolders, base_top_id: int,
+                  classify: Callable[[DataFrame], DataFrame],
                   to_rows: Callable[[DataFrame], DataFrame],
                   to_rejects: Callable[[DataFrame], DataFrame]):
-    """foreachBatch body that appends numbered fact rows and rejects."""
+    """foreachBatch body that appends numbered fact rows and rejects.
+
+    ``classify`` parses and validates the batch's records once; ``to_rows``
+    and ``to_rejects`` derive the fact fields and the rejects from that.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         records = _persisted(fresh_records(batch, folders, batch_id))
+        classified = _persisted(classify(records))
         earlier = batches.read_batches(spark, folders.path("progress"), before=batch_id)
         after = base_top_id
         if earlier is not None:
             top = earlier.agg(F.max("last_id").alias("t")).first()["t"]
             after = max(after, int(top)) if top is not None else after
-        facts = numbered_facts(to_rows(records), after)
+        facts = numbered_facts(to_rows(classified), after)
         batches.write_batch(facts, folders.path("facts"), batch_id)
         written = batches.read_batches(spark, folders.path("facts"))
         last = written.where(F.col(batches.BATCH_COLUMN) == batch_id).agg(
             F.max("id").alias("t")).first()["t"]
         progress = spark.createDataFrame([(int(last) if last is not None else after,)], "last_id long")
-        batches.write_batch(to_rejects(records), folders.path(REJECTS), batch_id)
+        batches.write_batch(to_rejects(classified), folders.path(REJECTS), batch_id)
         batches.write_batch(progress, folders.path("progress"), batch_id)
         _record_positions(records, folders, batch_id)
+        classified.unpersist()
         records.unpersist()
 
     return handle
@@ -211,8 +217,8 @@ def load_stream(spark: SparkSession, enriched_path: str, existing_facts: DataFra
     New ids continue after the highest id of ``existing_facts`` and of earlier
     batches, and within a batch follow arrival order.
     """
-    handle = _load_handler(folders, highest_id(existing_facts),
-                           ingest.fact_rows, ingest.reject_enriched)
+    handle = load_handler(folders, highest_id(existing_facts), ingest.classify_enriched,
+                           ingest.classified_fact_rows, ingest.rejected_records)
     run_batches(read_message_stream(spark, enriched_path, kw.pop("max_files_per_trigger", None)),
                 folders, handle, available_now, **kw)
 
@@ -221,8 +227,10 @@ def ingest_stream(spark: SparkSession, raw_path: str, existing_facts: DataFrame
                   folders: StreamFolders, available_now: bool = True, **kw) -> None:
     """Raw readings straight to fact rows: decode, enrich, number and append,
     skipping the enriched topic."""
-    handle = _load_handler(folders, highest_id(existing_facts),
-                           ingest.loadable_readings, ingest.raw_load_rejects)
+    handle = load_handler(
+        folders, highest_id(existing_facts), ingest.classify_raw,
+        lambda classified: ingest.loadable_readings(None, classified),
+        lambda classified: ingest.raw_load_rejects(None, classified))
     run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
                 folders, handle, available_now, **kw)
 

@@ -58,7 +58,8 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     os.makedirs(os.path.join(scratch, "log"))
     _write_log(spark, scratch, "a", 0, 40)
     folders = streams.StreamFolders(os.path.join(scratch, "job"))
-    handle = streams._load_handler(folders, 0, jobs.ingest.fact_rows, jobs.ingest.reject_enriched)
+    handle = streams.load_handler(folders, 0, jobs.ingest.classify_enriched,
+                                   jobs.ingest.classified_fact_rows, jobs.ingest.rejected_records)
     batch = spark.read.parquet(os.path.join(scratch, "log"))
     handle(batch, 0)
     first = sorted(tuple(r) for r in streams.appended_facts(spark, folders).collect())
