@@ -20,16 +20,25 @@ LINEAGE_COLUMNS = MESSAGE_KEY
 def not_yet_seen(records: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Records whose position is not in ``seen``.
 
-    Only the position columns of ``seen`` are read, and the scan is limited to
-    offsets at or above the smallest offset of ``records``; a log's offsets
-    grow with arrival, so Parquet statistics skip older files.
+    Only the position columns of ``seen`` are read, and only at or above the
+    smallest offset ``records`` holds in each log partition: offsets grow with
+    arrival, so the filter (one range per log partition, a handful of rows
+    computed first) lets Parquet statistics skip older files.
     """
     if seen is None:
         return records
-    low = records.agg(F.min("source_offset").alias("low")).first()["low"]
-    if low is None:
+    lows = records.groupBy("source_partition").agg(F.min("source_offset").alias("low")).collect()
+    if not lows:
         return records
-    positions = seen.select(*MESSAGE_KEY).where(F.col("source_offset") >= F.lit(low))
+    ranges = [
+        (F.col("source_partition") == F.lit(r["source_partition"])) & (F.col("source_offset") >= F.lit(r["low"]))
+        if r["source_partition"] is not None else F.col("source_partition").isNull()
+        for r in lows
+    ]
+    wanted = ranges[0]
+    for r in ranges[1:]:
+        wanted = wanted | r
+    positions = seen.select(*MESSAGE_KEY).where(wanted)
     return records.join(positions, MESSAGE_KEY, "left_anti")
 
 
