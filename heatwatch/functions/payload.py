@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
-NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -102,26 +99,6 @@ def is_object(value: Column) -> Column:
     return F.coalesce(json_type(value).startswith("OBJECT"), F.lit(False))
 
 
-def is_number(member: Column) -> Column:
-    return F.coalesce(json_type(member).rlike(NUMBER_TYPE), F.lit(False))
-
-
-def is_integer(member: Column) -> Column:
-    """A JSON integer that fits a 32-bit INT."""
-    return (
-        F.coalesce(json_type(member).rlike(INTEGER_TYPE), F.lit(False))
-        & F.try_variant_get(member, "$", "int").isNotNull()
-    )
-
-
-def is_text(member: Column) -> Column:
-    return F.coalesce(json_type(member) == "STRING", F.lit(False))
-
-
-def is_json_null(member: Column) -> Column:
-    return F.coalesce(json_type(member) == "VOID", F.lit(False))
-
-
 def as_double(member: Column) -> Column:
     return F.try_variant_get(member, "$", "double")
 

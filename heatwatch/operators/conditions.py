@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 
 from heatwatch.operators.star import bounded_broadcast, first_location_per_name
 
-CONDITION_COLUMNS = [
-    "location_name", "id", "temperature", "feels_like_temperature", "humidity",
-    "warning_level", "warning_text", "date_id", "time_id",
-]
-
 
 def whole_percent(h: Column) -> Column:
     """Humidity truncated toward zero to an integer; NULL for NULL, NaN or out of range."""

@@ -27,8 +27,6 @@ NOT_OBJECT = "not_object"
 MISSING_FIELD = "missing_field"
 WRONG_TYPE = "wrong_type"
 
-ENRICHMENT_KEYS = ["feels_like_temperature", "warning_level", "time_id", "date_id"]
-
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 

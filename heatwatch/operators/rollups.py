@@ -32,8 +32,8 @@ GRAINS = {
     "year": Grain(("year",), None),
 }
 
+# Grains charted for one day; the others are charted over a date range.
 DAILY_GRAINS = ("minute", "hour")
-PERIOD_GRAINS = ("day", "month", "year")
 
 
 def grain_of(name: str) -> Grain:
