@@ -142,3 +142,20 @@ def test_keyed_messages_in_arrival_order(spark, small_dir):
         by_key.setdefault(r.key, set()).add(r.f)
     assert all(len(fs) == 1 for fs in by_key.values())
     assert out.count() == jobs.encode_readings(spark, small_dir).count()
+
+
+def test_live_conditions_survive_restart_and_ignore_lower_ids(spark, small_dir, scratch):
+    wh = open_warehouse(spark, small_dir)
+    facts = scan_facts(spark, table_path(small_dir, "weather_data"))
+    feed = os.path.join(scratch, "facts")
+    newest = facts.agg(F.max("id")).first()[0]
+    # the newer half arrives first; the older half, with lower ids, arrives later
+    facts.where(F.col("id") > newest // 2).coalesce(1).write.parquet(os.path.join(feed, "part=1"))
+    folders = streams.StreamFolders(os.path.join(scratch, "job"))
+    first = streams.current_conditions_stream(spark, feed, wh, folders)
+    again = streams.current_conditions_stream(spark, feed, wh, folders)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    facts.where(F.col("id") <= newest // 2).coalesce(1).write.parquet(os.path.join(feed, "part=2"))
+    later = streams.current_conditions_stream(spark, feed, wh, folders)
+    expected = current_conditions(star.star_join(wh))
+    assert_same_rows([tuple(r) for r in later.collect()], [tuple(r) for r in expected.collect()])
