@@ -2,8 +2,11 @@
 
 "Latest" means the highest fact id, not the latest date and time.  The
 latest id per name is found with a hash aggregate (one row per name), and the
-chosen rows are fetched with a broadcast semi-join on (name, id), so no sort
-of the history is needed.
+chosen rows are fetched with a semi-join on (name, id), so no sort of the
+history is needed.  The aggregate has at most one row per registry name, so
+when the caller passes the location registry and it passes the broadcast size
+check, the aggregate is broadcast on that bound, without computing it ahead
+of time; otherwise the semi-join is a regular shuffle join.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatwatch.operators.star import bounded_broadcast, first_location_per_name
+from heatwatch.operators.star import first_location_per_name, fits_in_broadcast
 
 
 def whole_percent(h: Column) -> Column:
@@ -19,27 +22,30 @@ def whole_percent(h: Column) -> Column:
     return F.when(F.isnan(h), F.lit(None).cast("int")).otherwise(h.try_cast("int"))
 
 
-def latest_rows(joined: DataFrame) -> DataFrame:
+def latest_rows(joined: DataFrame, locations: DataFrame | None = None) -> DataFrame:
     """One joined row per non-null location name: the one with the highest id
-    (any one of them when ids tie)."""
+    (any one of them when ids tie).  ``locations`` is the registry the names
+    come from; it bounds the size of the per-name table."""
     named = joined.where(F.col("location_name").isNotNull())
     latest = named.groupBy("location_name").agg(F.max("id").alias("id"))
-    chosen = named.join(bounded_broadcast(latest), ["location_name", "id"], "left_semi")
+    if locations is not None and fits_in_broadcast(locations):
+        latest = F.broadcast(latest)
+    chosen = named.join(latest, ["location_name", "id"], "left_semi")
     return chosen.dropDuplicates(["location_name"])
 
 
-def current_conditions(joined: DataFrame) -> DataFrame:
+def current_conditions(joined: DataFrame, locations: DataFrame | None = None) -> DataFrame:
     """Latest reading per location name with integer humidity and warning."""
-    return latest_rows(joined).select(
+    return latest_rows(joined, locations).select(
         "location_name", "id", "temperature", "feels_like_temperature",
         whole_percent(F.col("humidity")).alias("humidity"),
         "warning_level", "warning_text", "date_id", "time_id",
     )
 
 
-def current_warning(joined: DataFrame) -> DataFrame:
+def current_warning(joined: DataFrame, locations: DataFrame | None = None) -> DataFrame:
     """Warning level and text of each location name's latest reading."""
-    return latest_rows(joined).select("location_name", "warning_level", "warning_text")
+    return latest_rows(joined, locations).select("location_name", "warning_level", "warning_text")
 
 
 # Candidates for the number of decimals of a display text; values that need

@@ -34,7 +34,7 @@ def refresh(wh: Warehouse, name: str | None, day, as_of) -> Panels:
     return Panels(
         catalog=star.location_catalog(wh.locations),
         lookup=star.location_lookup(wh.locations, name),
-        current=conditions.current_conditions(mine),
+        current=conditions.current_conditions(mine, wh.locations),
         daily_chart=rollups.rollup(mine, "hour", day=day),
         period_chart=rollups.last_days(mine, as_of),
     )

@@ -393,25 +393,31 @@ def daily_hour_chart(spark: SparkSession, data_dir: str, name: str | None = None
 
 # -------------------------------------------------------------- conditions
 
+def _conditions(spark: SparkSession, data_dir: str):
+    wh = _warehouse(spark, data_dir)
+    return wh, conditions.current_conditions(star.star_join(wh), wh.locations)
+
+
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reading per location name."""
-    return conditions.current_conditions(_joined(spark, data_dir))
+    return _conditions(spark, data_dir)[1]
 
 
 def current_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warning of the latest reading per location name."""
-    return conditions.current_warning(_joined(spark, data_dir))
+    wh = _warehouse(spark, data_dir)
+    return conditions.current_warning(star.star_join(wh), wh.locations)
 
 
 def current_conditions_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current conditions as display texts with units."""
-    return conditions.current_conditions_display(conditions.current_conditions(_joined(spark, data_dir)))
+    return conditions.current_conditions_display(_conditions(spark, data_dir)[1])
 
 
 def location_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued name with coordinates and current conditions."""
-    wh = _warehouse(spark, data_dir)
-    return conditions.location_overview(wh.locations, conditions.current_conditions(star.star_join(wh)))
+    wh, now = _conditions(spark, data_dir)
+    return conditions.location_overview(wh.locations, now)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, name: str | None = None,
