@@ -10,12 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heatwatch.operators.ids import assign_ids
-from heatwatch.schemas import FACT_COLUMNS, MESSAGE_KEY
+from heatwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, MESSAGE_KEY
 
 LINEAGE_COLUMNS = MESSAGE_KEY
 
+# Stored layout of appended fact rows: the fact columns plus the record position.
+LOADED_FACT_SCHEMA = T.StructType([
+    *FACT_SCHEMA.fields,
+    T.StructField("source_partition", T.IntegerType()),
+    T.StructField("source_offset", T.LongType()),
+])
+
+# Appended facts are clustered by day (then id) within each load batch, so
+# dashboard date filters skip files and row groups by their statistics.
+FACT_CLUSTERING = ["date_id", "id"]
+
 
 def not_yet_seen(records: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Records whose position is not in ``seen``.

@@ -20,7 +20,7 @@ from heatwatch.functions.timekeys import date_key, time_key
 from heatwatch.operators import conditions, ingest, rollups, star
 from heatwatch.operators.ids import assign_ids as number_rows
 from heatwatch.operators.ids import highest_id
-from heatwatch.operators.load import not_yet_seen, numbered_facts
+from heatwatch.operators.load import FACT_CLUSTERING, LOADED_FACT_SCHEMA, not_yet_seen, numbered_facts
 from heatwatch.schemas import FACT_COLUMNS
 from heatwatch.session import ensure_settings, new_work_dir
 from heatwatch.sources import batches
@@ -132,17 +132,20 @@ def load_enriched(spark: SparkSession, data_dir: str, target: str | None = None)
     spark = _session(spark)
     target = target or new_work_dir(spark, "append_facts")
     existing = scan_facts(spark, table_path(data_dir, FACT_TABLE))
-    loaded = batches.read_batches(spark, f"{target}/facts")
     records = _enriched_records(spark, data_dir)
     handled = batches.read_batches(spark, f"{target}/positions")
+    progress = batches.read_batches(spark, f"{target}/progress")
     fresh = not_yet_seen(records, handled).persist()
     classified = ingest.classify_enriched(fresh).persist()
     load_id = 0 if handled is None else int(handled.agg(F.max(batches.BATCH_COLUMN)).first()[0]) + 1
-    after = highest_id(existing if loaded is None else
-                       existing.select("id").unionByName(loaded.select("id")))
+    after = highest_id(existing)
+    if progress is not None:
+        after = max(after, int(progress.agg(F.max("last_id")).first()[0]))
     facts = numbered_facts(ingest.classified_fact_rows(classified), after)
-    batches.write_batch(facts, f"{target}/facts", load_id)
+    last = after + facts.count()
+    batches.write_batch(facts, f"{target}/facts", load_id, cluster_by=FACT_CLUSTERING)
     batches.write_batch(ingest.rejected_records(classified), f"{target}/rejects", load_id)
+    batches.write_batch(spark.range(1).select(F.lit(last).cast("long").alias("last_id")), f"{target}/progress", load_id)
     batches.write_batch(fresh.select("source_partition", "source_offset"), f"{target}/positions", load_id)
     classified.unpersist()
     fresh.unpersist()
@@ -152,7 +155,7 @@ def load_enriched(spark: SparkSession, data_dir: str, target: str | None = None)
 def loaded_fact_table(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Existing facts plus the rows a load appended under ``target``."""
     existing = scan_facts(spark, table_path(data_dir, FACT_TABLE))
-    loaded = batches.read_batches(spark, f"{target}/facts")
+    loaded = batches.read_batches(spark, f"{target}/facts", schema=LOADED_FACT_SCHEMA)
     if loaded is None:
         return existing
     return existing.unionByName(loaded.select(*FACT_COLUMNS))

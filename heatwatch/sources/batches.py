@@ -13,14 +13,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, sort_within: list[str] | None = None) -> None:
-    """Write ``df`` as batch ``batch_id`` of the folder table at ``path``."""
+def write_batch(df: DataFrame, path: str, batch_id: int, sort_within: list[str] | None = None,
+                cluster_by: list[str] | None = None) -> None:
+    """Write ``df`` as batch ``batch_id`` of the folder table at ``path``.
+
+    ``cluster_by`` range-partitions and sorts the batch on those columns
+    before writing: each file then covers a contiguous run of their values, so
+    Parquet min/max statistics let filters on the first column skip files and
+    row groups, while a batch still writes one file per task (no small files
+    per value).  A value holding most of the batch is split across tasks by
+    the later columns.
+    """
     out = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-    if sort_within:
+    if cluster_by:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(tasks, *cluster_by).sortWithinPartitions(*cluster_by)
+    elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN).parquet(path))
@@ -32,12 +45,19 @@ def exists(path: str) -> bool:
     return os.path.isdir(path) and any(n.startswith(BATCH_COLUMN + "=") for n in os.listdir(path))
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, before: int | None = None,
+                 schema: T.StructType | None = None) -> DataFrame | None:
     """All batches of a folder table (only those below ``before`` if given);
-    None when nothing has been written yet."""
+    None when nothing has been written yet.  ``schema`` fixes the column types,
+    partition columns included (``batch_id`` is added when missing)."""
     if not exists(path):
         return None
-    df = spark.read.parquet(path)
+    reader = spark.read
+    if schema is not None:
+        if BATCH_COLUMN not in schema.fieldNames():
+            schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
     return df

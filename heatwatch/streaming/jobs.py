@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from heatwatch.operators import ingest
 from heatwatch.operators.conditions import whole_percent
 from heatwatch.operators.ids import highest_id
-from heatwatch.operators.load import not_yet_seen, numbered_facts
+from heatwatch.operators.load import FACT_CLUSTERING, LOADED_FACT_SCHEMA, not_yet_seen, numbered_facts
 from heatwatch.operators.rollups import bucket_label, bucket_means, grain_of
 from heatwatch.operators.star import bounded_broadcast, drop_incomplete
 from heatwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, MESSAGE_KEY, METRICS
@@ -196,11 +196,11 @@ def load_handler(folders: StreamFolders, base_top_id: int,
             top = earlier.agg(F.max("last_id").alias("t")).first()["t"]
             after = max(after, int(top)) if top is not None else after
         facts = numbered_facts(to_rows(classified), after)
-        batches.write_batch(facts, folders.path("facts"), batch_id)
-        written = batches.read_batches(spark, folders.path("facts"))
-        last = written.where(F.col(batches.BATCH_COLUMN) == batch_id).agg(
-            F.max("id").alias("t")).first()["t"]
-        progress = spark.createDataFrame([(int(last) if last is not None else after,)], "last_id long")
+        # ids are after + 1 .. after + n, so the batch's last id is known without reading it back
+        last = after + facts.count()
+        batches.write_batch(facts, folders.path("facts"), batch_id,
+                            cluster_by=FACT_CLUSTERING)
+        progress = spark.range(1).select(F.lit(last).cast("long").alias("last_id"))
         batches.write_batch(to_rejects(classified), folders.path(REJECTS), batch_id)
         batches.write_batch(progress, folders.path("progress"), batch_id)
         _record_positions(records, folders, batch_id)
@@ -237,7 +237,7 @@ def ingest_stream(spark: SparkSession, raw_path: str, existing_facts: DataFrame
 
 def appended_facts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Fact rows a load job appended so far (the eight stored columns)."""
-    written = batches.read_batches(spark, folders.path("facts"))
+    written = batches.read_batches(spark, folders.path("facts"), schema=LOADED_FACT_SCHEMA)
     if written is None:
         return spark.createDataFrame([], FACT_SCHEMA)
     return written.select(*FACT_COLUMNS)
