@@ -394,6 +394,16 @@ def daily_hour_chart(spark: SparkSession, data_dir: str, name: str | None = None
     return hourly.select("hour", "temperature", "feels_like_temperature", "humidity")
 
 
+def latest_day(spark: SparkSession, data_dir: str, name: str | None = None):
+    """The latest day with joined readings for a location name (default: the
+    busiest station's name); None when it has none."""
+    wh = _warehouse(spark, data_dir)
+    name = _name_or_busiest(wh, name)
+    day = (star.star_join(wh).where(F.col("location_name") == F.lit(name))
+           .agg(F.max("date_id").alias("day")).first()["day"])
+    return day.isoformat() if day is not None else None
+
+
 # -------------------------------------------------------------- conditions
 
 def _conditions(spark: SparkSession, data_dir: str):
