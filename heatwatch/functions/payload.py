@@ -136,12 +136,31 @@ def object_members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+_QUOTED_NONFINITE = r'"(NaN|Infinity|-Infinity)"'
+
+
+def bare_nonfinite(text: Column, source: Column) -> Column:
+    """Unquote non-finite numbers nested anywhere in ``text``, the JSON
+    written for the payload ``source`` (its original text).
+
+    Spark's variant writer quotes NaN and ±Infinity below the top level.  When
+    the source holds no string spelled ``"NaN"``, ``"Infinity"`` or
+    ``"-Infinity"`` and no ``\\u`` escape (the only other way to spell one),
+    every such quoted token in ``text`` is a number and is unquoted; otherwise
+    ``text`` is kept as written, with bare tokens at the top two levels only.
+    """
+    raw = source.cast("string")
+    may_hold = raw.contains("NaN") | raw.contains("Infinity")
+    safe = ~raw.rlike(_QUOTED_NONFINITE) & ~raw.contains("\\u")
+    return F.when(may_hold & safe, F.regexp_replace(text, _QUOTED_NONFINITE, "$1")).otherwise(text)
+
+
 def to_json_text(value: Column) -> Column:
     """Serialise a variant as JSON text.
 
     Non-finite numbers are written as bare tokens at the top level and one
     level down (object members and array elements); deeper ones are written
-    by Spark's variant writer, which quotes them.
+    by Spark's variant writer, which quotes them (see ``bare_nonfinite``).
     """
     members = object_members(value)
     elements = F.try_variant_get(value, "$", "array<variant>")

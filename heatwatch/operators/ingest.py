@@ -126,7 +126,7 @@ def valid_readings(records: DataFrame, classified: DataFrame | None = None) -> D
     """
     c = classified if classified is not None else classify_raw(records)
     return c.where(F.col("_reason").isNull()).select(
-        "source_partition", "source_offset", "received_at", "_value", "_types",
+        "source_partition", "source_offset", "received_at", "payload", "_value", "_types",
         *reading_columns(F.col("_value")))
 
 
@@ -139,13 +139,14 @@ def enrich_readings(records: DataFrame) -> DataFrame:
 
 def enriched_message_text(enriched: DataFrame) -> Column:
     """JSON text of the enriched message: every original key kept, the four
-    enrichment keys set (non-finite feels-like written as a bare token)."""
-    return P.object_with(F.col("_value"), {
+    enrichment keys set, non-finite numbers written as bare tokens."""
+    text = P.object_with(F.col("_value"), {
         "feels_like_temperature": P.number_text(F.col("feels_like_temperature")),
         "warning_level": F.col("warning_level").cast("string"),
         "time_id": P.string_text(F.col("time_id")),
         "date_id": P.string_text(F.col("date_id").cast("string")),
     })
+    return P.bare_nonfinite(text, F.col("payload"))
 
 
 def encode_readings(records: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def relay_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``relay`` over records already carrying ``_value`` (``with_parsed``)."""
     forwarded = parsed.where(F.col("_value").isNotNull()).select(
         "source_partition", "source_offset", "received_at",
-        P.to_json_text(F.col("_value")).alias("payload"))
+        P.bare_nonfinite(P.to_json_text(F.col("_value")), F.col("payload")).alias("payload"))
     rejected = parsed.where(F.col("_value").isNull()).select(
         "source_partition", "source_offset", "received_at", "payload",
         F.lit(UNREADABLE).alias("reason"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 import duckdb
 import pytest
@@ -109,6 +110,8 @@ PAYLOADS = [
     (b"{'location':'F','temperature':1,'humidity':2}", "unreadable"),
     (b'{"location":"F","temperature":1,"humi\xff\xfe"}', "unreadable"),
     (b'1],[2', "unreadable"),
+    (b'{"location":"F","temperature":1,"humidity":2,"battery":{"v":NaN,"w":[1,-Infinity]}}', None),
+    (b'{"location":"NaN","temperature":1,"humidity":2,"battery":{"v":NaN}}', None),
     (b'', "unreadable"),
     (None, "unreadable"),
 ]
@@ -134,6 +137,10 @@ def test_payload_rules(spark):
     assert "location" not in json.loads(encoded[5])
     first = json.loads(encoded[0])
     assert first["date_id"] == "2024-12-31" and first["time_id"] == "23:59:00"
+    nested = json.loads(encoded[21])
+    assert math.isnan(nested["battery"]["v"]) and nested["battery"]["w"] == [1, float("-inf")]
+    # a string spelled "NaN" in the payload keeps deeper non-finite numbers as written by Spark
+    assert json.loads(encoded[22])["location"] == "NaN"
 
 
 def test_relay_forwards_any_readable_value(spark):
@@ -144,6 +151,9 @@ def test_relay_forwards_any_readable_value(spark):
     for i, (payload, reason) in enumerate(PAYLOADS):
         if reason == "unreadable":
             assert i in rej and i not in fwd
+        elif i == 22:
+            # a string spelled "NaN" plus a nested NaN: the nested one stays quoted
+            assert json.loads(fwd[i])["location"] == "NaN" and json.loads(fwd[i])["battery"]["v"] == "NaN"
         else:
             assert same_json(json.loads(fwd[i]), json.loads(payload)), fwd[i]
     assert len(fwd) + len(rej) == len(PAYLOADS)
