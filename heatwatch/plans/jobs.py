@@ -40,11 +40,13 @@ def _session(spark: SparkSession) -> SparkSession:
     return ensure_settings(spark)
 
 
-def _raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records of the raw message log (one per log position)."""
     return distinct_records(read_message_log(_session(spark), table_path(data_dir, RAW_LOG)))
 
 
-def _enriched_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records of the enriched message log (one per log position)."""
     return distinct_records(read_message_log(_session(spark), table_path(data_dir, ENRICHED_LOG)))
 
 
@@ -64,58 +66,58 @@ def _name_or_busiest(wh, name):
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed reading and validity flag for every distinct raw record."""
-    return ingest.decode_readings(_raw_records(spark, data_dir))
+    return ingest.decode_readings(raw_records(spark, data_dir))
 
 
 def reject_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records that cannot be enriched, with the first failing reason."""
-    return ingest.reject_raw(_raw_records(spark, data_dir))
+    return ingest.reject_raw(raw_records(spark, data_dir))
 
 
 def heat_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feels-like temperature of every valid raw reading."""
-    return ingest.enrich_readings(_raw_records(spark, data_dir)).select(
+    return ingest.enrich_readings(raw_records(spark, data_dir)).select(
         "source_partition", "source_offset", "temperature", "humidity", "feels_like_temperature")
 
 
 def warning_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat warning level of every valid raw reading."""
-    return ingest.enrich_readings(_raw_records(spark, data_dir)).select(
+    return ingest.enrich_readings(raw_records(spark, data_dir)).select(
         "source_partition", "source_offset", "feels_like_temperature", "warning_level")
 
 
 def time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar-day and minute keys of every distinct raw record (UTC)."""
-    return _raw_records(spark, data_dir).select(
+    return raw_records(spark, data_dir).select(
         "source_partition", "source_offset",
         date_key("received_at").alias("date_id"), time_key("received_at").alias("time_id"))
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched typed rows of every valid raw reading."""
-    return ingest.enrich_readings(_raw_records(spark, data_dir))
+    return ingest.enrich_readings(raw_records(spark, data_dir))
 
 
 def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched JSON message text of every valid raw reading."""
-    return ingest.encode_readings(_raw_records(spark, data_dir))
+    return ingest.encode_readings(raw_records(spark, data_dir))
 
 
 def reject_enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched records that cannot become fact rows, with the first reason."""
-    return ingest.reject_enriched(_enriched_records(spark, data_dir))
+    return ingest.reject_enriched(enriched_records(spark, data_dir))
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven fact fields of every loadable enriched record."""
-    return ingest.fact_rows(_enriched_records(spark, data_dir)).drop("received_at")
+    return ingest.fact_rows(enriched_records(spark, data_dir)).drop("received_at")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids continuing the warehouse sequence for every new fact row, in arrival order."""
     spark = _session(spark)
     after = highest_id(scan_facts(spark, table_path(data_dir, FACT_TABLE)))
-    rows = ingest.fact_rows(_enriched_records(spark, data_dir))
+    rows = ingest.fact_rows(enriched_records(spark, data_dir))
     return number_rows(rows, after).select("source_partition", "source_offset", "id")
 
 
@@ -132,7 +134,7 @@ def load_enriched(spark: SparkSession, data_dir: str, target: str | None = None)
     spark = _session(spark)
     target = target or new_work_dir(spark, "append_facts")
     existing = scan_facts(spark, table_path(data_dir, FACT_TABLE))
-    records = _enriched_records(spark, data_dir)
+    records = enriched_records(spark, data_dir)
     handled = batches.read_batches(spark, f"{target}/positions")
     progress = batches.read_batches(spark, f"{target}/progress")
     fresh = not_yet_seen(records, handled).persist()

@@ -31,7 +31,7 @@ def test_assign_ids_continue_warehouse(spark, small_dir):
     n = facts.count()
     agg = ids.agg(F.min("id"), F.max("id"), F.countDistinct("id"), F.count("*")).first()
     assert tuple(agg) == (top + 1, top + n, n, n)
-    arrival = (jobs.ingest.fact_rows(jobs._enriched_records(spark, small_dir))
+    arrival = (jobs.ingest.fact_rows(jobs.enriched_records(spark, small_dir))
                .join(ids, ["source_partition", "source_offset"])
                .orderBy("received_at", "source_partition", "source_offset").select("id").collect())
     assert [r.id for r in arrival] == list(range(top + 1, top + n + 1))

@@ -84,7 +84,7 @@ def test_ingest_stream_equals_enrich_then_load(spark, small_dir):
     direct = jobs.stream_ingest_warehouse(spark, small_dir)
     existing = scan_facts(spark, table_path(small_dir, "weather_data"))
     new = direct.join(existing.select("id"), "id", "left_anti")
-    readings = jobs.ingest.loadable_readings(jobs._raw_records(spark, small_dir))
+    readings = jobs.ingest.loadable_readings(jobs.raw_records(spark, small_dir))
     assert new.count() == readings.count()
     cols = ["location_id", "temperature", "humidity", "feels_like_temperature", "date_id", "time_id", "warning_level"]
     assert_same_rows([tuple(r) for r in new.select(*cols).collect()],
@@ -113,7 +113,7 @@ def test_live_tables_equal_batch(spark, small_dir):
 
 def test_relay_stream_equals_batch(spark, small_dir):
     streamed = {(r.source_partition, r.source_offset): r for r in jobs.relay_payloads(spark, small_dir).collect()}
-    forwarded, _ = jobs.ingest.relay(jobs._raw_records(spark, small_dir))
+    forwarded, _ = jobs.ingest.relay(jobs.raw_records(spark, small_dir))
     batch = {(r.source_partition, r.source_offset): r for r in forwarded.collect()}
     assert streamed.keys() == batch.keys()
     from tests.oracle import same_json
@@ -128,7 +128,7 @@ def test_read_streams_equal_batch_decoding(spark, small_dir):
     enriched = jobs.read_enriched_stream(spark, small_dir)
     assert enriched.columns == ["source_partition", "source_offset", "received_at", "location", "temperature",
                                 "humidity", "feels_like_temperature", "warning_level", "time_id", "date_id"]
-    batch = jobs.ingest.decode_enriched(jobs._enriched_records(spark, small_dir))
+    batch = jobs.ingest.decode_enriched(jobs.enriched_records(spark, small_dir))
     assert_same_rows([tuple(r) for r in enriched.collect()], [tuple(r) for r in batch.collect()])
 
 
