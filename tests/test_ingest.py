@@ -37,10 +37,16 @@ def test_raw_records(spark, request, folder):
     rejected = _by_key(jobs.reject_raw_payloads(spark, data))
     enriched = _by_key(jobs.enrich_readings(spark, data))
     encoded = _by_key(jobs.encode_readings(spark, data))
+    forwarded, _ = ingest.relay(jobs.raw_records(spark, data))
+    relayed = _by_key(forwarded)
     assert len(decoded) == len(records)
     for sp, so, received_at, payload in records:
         key = (sp, so)
         reason, v = raw_reason(payload)
+        if reason == "unreadable":
+            assert key not in relayed
+        else:
+            assert same_json(json.loads(relayed[key].payload), v), relayed[key].payload
         row = decoded[key]
         if reason is not None:
             assert not row.valid and row.location is None and row.temperature is None
