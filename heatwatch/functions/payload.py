@@ -84,7 +84,10 @@ def type_is_number(t: Column) -> Column:
 
 
 def type_is_integer(t: Column) -> Column:
-    return F.coalesce(t.isin(_INTEGER_NAMES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit(False))
+    """A JSON integer literal.  Decimal literals such as ``2.0`` are stored
+    without trailing zeros (``DECIMAL(1,0)``) and are not integers; integer
+    literals too large for BIGINT become DECIMAL and fit no INT either."""
+    return F.coalesce(t.isin(_INTEGER_NAMES), F.lit(False))
 
 
 def type_is_text(t: Column) -> Column:

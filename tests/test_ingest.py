@@ -163,3 +163,41 @@ def test_relay_forwards_any_readable_value(spark):
         else:
             assert same_json(json.loads(fwd[i]), json.loads(payload)), fwd[i]
     assert len(fwd) + len(rej) == len(PAYLOADS)
+
+
+def _enriched(**overrides) -> bytes:
+    # made-up enriched message text with the given members replaced
+    fields = {"location": '"F"', "temperature": "30", "humidity": "70", "feels_like_temperature": "35.03",
+              "warning_level": "2", "time_id": '"09:05:00"', "date_id": '"2024-12-31"'}
+    fields.update(overrides)
+    return ("{" + ",".join(f'"{k}":{v}' for k, v in fields.items() if v is not None) + "}").encode()
+
+
+ENRICHED_CASES = [
+    (_enriched(), None),
+    (_enriched(warning_level="2.0"), "wrong_type"),
+    (_enriched(warning_level="true"), "wrong_type"),
+    (_enriched(warning_level="3000000000"), "wrong_type"),
+    (_enriched(warning_level="null"), None),
+    (_enriched(location="null"), None),
+    (_enriched(location=None), "missing_field"),
+    (_enriched(date_id='"01/05/2024"'), "wrong_type"),
+    (_enriched(date_id='"2024-02-30"'), "wrong_type"),
+    (_enriched(date_id='"2024-02-29"'), None),
+    (_enriched(time_id="905"), "wrong_type"),
+    (_enriched(humidity='"70"'), "wrong_type"),
+    (_enriched(feels_like_temperature="NaN"), None),
+    (b"[1]", "not_object"),
+    (b'{"location":"F"', "unreadable"),
+]
+
+
+def test_enriched_rules(spark):
+    log = distinct_records(_log(spark, ENRICHED_CASES))
+    reasons = {r.source_offset: r.reason for r in ingest.reject_enriched(log).collect()}
+    for i, (payload, reason) in enumerate(ENRICHED_CASES):
+        assert reasons.get(i) == reason, payload
+        assert enriched_reason(payload)[0] == reason, payload
+    rows = {r.source_offset: r for r in ingest.fact_rows(log).collect()}
+    assert rows[9].date_id == dt.date(2024, 2, 29) and rows[4].warning_level is None
+    assert rows[5].location_id is None and math.isnan(rows[12].feels_like_temperature)
