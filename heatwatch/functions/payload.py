@@ -13,6 +13,10 @@ closes early when the leftovers start with ``]`` and ``{"k":v}`` only when
 they start with ``}`` or continue the object.  The first wrapper also yields
 the value itself.
 
+Spark's reader also takes ``+INF``, ``-INF`` and ``+Infinity`` as numbers,
+which strict JSON readers refuse; a payload using them outside a string is
+not readable.
+
 Everything here is a Column expression evaluated in the JVM.
 """
 
@@ -23,6 +27,19 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+# A JSON string literal (possessive, so long strings do not backtrack), and the
+# non-standard number spellings Spark's reader accepts.
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_LENIENT_NUMBER = r"[+-]INF|\+Infinity"
+
+
+def _lenient_numbers(text: Column) -> Column:
+    """True when ``text`` uses ``+INF``, ``-INF`` or ``+Infinity`` outside strings.
+    Only texts containing those letters are scanned."""
+    maybe = text.contains("INF") | text.contains("+Infinity")
+    outside = F.regexp_replace(text, _STRING_LITERAL, '""')
+    return F.when(maybe, outside.rlike(_LENIENT_NUMBER)).otherwise(F.lit(False))
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,7 +55,7 @@ def parse_attempts(payload: Column | str) -> Column:
     return F.struct(
         as_array.alias("as_array"),
         as_member.isNotNull().alias("member_ok"),
-        (body.isNotNull() & F.is_valid_utf8(body)).alias("text_ok"),
+        (body.isNotNull() & F.is_valid_utf8(body) & ~_lenient_numbers(text)).alias("text_ok"),
     )
 
 

@@ -118,6 +118,10 @@ PAYLOADS = [
     (b'1],[2', "unreadable"),
     (b'{"location":"F","temperature":1,"humidity":2,"battery":{"v":NaN,"w":[1,-Infinity]}}', None),
     (b'{"location":"NaN","temperature":1,"humidity":2,"battery":{"v":NaN}}', None),
+    (b'{"location":"F","temperature":+INF,"humidity":2}', "unreadable"),
+    (b'{"location":"F","temperature":1,"humidity":-INF}', "unreadable"),
+    (b'{"location":"F","temperature":+Infinity,"humidity":2}', "unreadable"),
+    (b'{"location":"F","temperature":1,"humidity":2,"note":"x \\" +INF +Infinity"}', None),
     (b'', "unreadable"),
     (None, "unreadable"),
 ]
