@@ -159,3 +159,39 @@ def test_live_conditions_survive_restart_and_ignore_lower_ids(spark, small_dir,
     later = streams.current_conditions_stream(spark, feed, wh, folders)
     expected = current_conditions(star.star_join(wh))
     assert_same_rows([tuple(r) for r in later.collect()], [tuple(r) for r in expected.collect()])
+
+
+def _raw_payload(i: int) -> bytes:
+    # made-up raw reading number i
+    return json.dumps({"location": ["F", "M", "MZ"][i % 3], "temperature": 20 + i % 30,
+                       "humidity": 30 + i % 60}).encode()
+
+
+def _write_raw(spark, folder: str, name: str, rows) -> None:
+    df = spark.createDataFrame(rows, MESSAGE_LOG_SCHEMA).coalesce(1)
+    staged = os.path.join(folder, "_staging", name)
+    df.write.mode("overwrite").parquet(staged)
+    part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(staged, part), os.path.join(folder, "log", f"{name}.parquet"))
+
+
+def test_redelivered_records_are_forwarded_once(spark, scratch):
+    os.makedirs(os.path.join(scratch, "log"))
+    base = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    rows = [(i % 2, i, base + dt.timedelta(minutes=i), _raw_payload(i)) for i in range(30)]
+    rows[7] = (rows[7][0], rows[7][1], rows[7][2], b"{broken")  # made-up unreadable body
+    _write_raw(spark, scratch, "a", rows[:20])
+    _write_raw(spark, scratch, "b", rows[20:] + rows[15:18] + rows[7:8])  # copies of earlier records
+    log = os.path.join(scratch, "log")
+    enrich = streams.StreamFolders(os.path.join(scratch, "enrich"))
+    streams.enrich_stream(spark, log, enrich, max_files_per_trigger=1)
+    out = spark.read.parquet(enrich.path("enriched"))
+    assert out.count() == 29 and out.select("source_partition", "source_offset").distinct().count() == 29
+    assert spark.read.parquet(enrich.path("rejects")).count() == 1
+    assert out.select("batch_id").distinct().count() == 2
+    relay = streams.StreamFolders(os.path.join(scratch, "relay"))
+    streams.relay_stream(spark, log, relay, max_files_per_trigger=1)
+    assert spark.read.parquet(relay.path("forwarded")).count() == 29
+    assert spark.read.parquet(relay.path("rejects")).count() == 1
+    streams.relay_stream(spark, log, relay, max_files_per_trigger=1)
+    assert spark.read.parquet(relay.path("forwarded")).count() == 29
