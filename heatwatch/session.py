@@ -34,6 +34,10 @@ def build_session(master: str = "local[*]", app_name: str = "heatwatch",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Payload decoding is CPU-bound per byte: let adaptive coalescing keep
+        # small shuffles spread over the cores instead of merging them into one task.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -36,17 +36,14 @@ def read_message_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def distinct_records(log: DataFrame, partitions: int | None = None) -> DataFrame:
+def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record position; redelivered copies collapse into one.
 
-    The log is hash-partitioned on the record position into ``partitions``
-    (default ``spark.sql.shuffle.partitions``) and copies, which repeat the
-    whole row, are dropped by a hash aggregate that reuses that partitioning:
-    a single shuffle.  The partition count is explicit because decoding after
-    this shuffle is CPU-bound; left to adaptive coalescing, a log that is small
-    in bytes would be decoded by a single task.
+    Copies repeat the whole row, so grouping on all four columns keeps one per
+    position.  This plans as a partial hash aggregate before the shuffle: the
+    copies of a record that sit in one input split collapse map-side, so even
+    a record redelivered a great many times sends at most one row per split
+    across the network, and the decoding that follows runs in the reduce
+    stage of that single shuffle.
     """
-    if partitions is None:
-        partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return log.repartition(partitions, *MESSAGE_KEY).dropDuplicates(
-        MESSAGE_KEY + ["received_at", "payload"])
+    return log.dropDuplicates(MESSAGE_KEY + ["received_at", "payload"])
