@@ -121,8 +121,9 @@ def enrich_stream(spark: SparkSession, raw_path: str, folders: StreamFolders,
     """Raw readings in, enriched JSON messages out (``enriched``), invalid
     records to ``rejects`` with their reason.
 
-    With ``keyed`` the output also carries ``key`` (the location text) and is
-    clustered by key and sorted by arrival, as a keyed topic would be written.
+    With ``keyed`` the output is clustered by ``key`` (the location text) and
+    sorted by arrival within each key: reading a batch's part files in name
+    order yields every key's messages in arrival order.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -134,9 +135,11 @@ def enrich_stream(spark: SparkSession, raw_path: str, folders: StreamFolders,
             F.col("location").alias("key"),
             ingest.enriched_message_text(enriched).alias("payload"))
         if keyed:
-            out = out.repartition("key")
+            # Range-partitioned on key then arrival: part files hold consecutive key
+            # ranges in order, and a key with most of the batch is split into
+            # consecutive arrival ranges instead of landing in one task.
             batches.write_batch(out, folders.path("enriched"), batch_id,
-                                sort_within=["key", "received_at", "source_partition", "source_offset"])
+                                cluster_by=["key", "received_at", "source_partition", "source_offset"])
         else:
             batches.write_batch(out, folders.path("enriched"), batch_id)
         batches.write_batch(ingest.rejected_records(classified), folders.path(REJECTS), batch_id)

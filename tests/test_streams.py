@@ -133,15 +133,17 @@ def test_read_streams_equal_batch_decoding(spark, small_dir):
 
 
 def test_keyed_messages_in_arrival_order(spark, small_dir):
+    import pyarrow.parquet as pq
     out = jobs.write_json_stream(spark, small_dir)
-    files = spark.read.parquet(*[p for p in out.inputFiles()]).select(
-        "key", "received_at", "source_partition", "source_offset", F.input_file_name().alias("f"))
-    rows = files.collect()
-    by_key = {}
-    for r in rows:
-        by_key.setdefault(r.key, set()).add(r.f)
-    assert all(len(fs) == 1 for fs in by_key.values())
     assert out.count() == jobs.encode_readings(spark, small_dir).count()
+    seen = {}
+    for path in sorted(p.replace("file://", "") for p in out.inputFiles()):
+        t = pq.read_table(path, columns=["key", "received_at", "source_partition", "source_offset"])
+        for row in zip(*[t.column(c).to_pylist() for c in t.column_names]):
+            key, arrival = row[0], row[1:]
+            if key in seen:
+                assert seen[key] <= arrival, key
+            seen[key] = arrival
 
 
 def test_live_conditions_survive_restart_and_ignore_lower_ids(spark, small_dir, scratch):
