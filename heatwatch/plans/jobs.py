@@ -121,6 +121,19 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(rows, after).select("source_partition", "source_offset", "id")
 
 
+def ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per message log and outcome: how many distinct records each log
+    holds, how many are accepted and how many are set aside for each reason."""
+    raw = ingest.classify_raw(raw_records(spark, data_dir)).select(
+        F.lit(RAW_LOG).alias("log"), F.col("_reason"))
+    enriched = ingest.classify_enriched(enriched_records(spark, data_dir)).select(
+        F.lit(ENRICHED_LOG).alias("log"), F.col("_reason"))
+    outcome = F.coalesce(F.col("_reason"), F.lit("accepted")).alias("outcome")
+    return (raw.unionByName(enriched).groupBy("log", outcome)
+            .agg(F.count(F.lit(1)).alias("records"))
+            .orderBy("log", "outcome"))
+
+
 # ------------------------------------------------------------------- loads
 
 def load_enriched(spark: SparkSession, data_dir: str, target: str | None = None) -> str:

@@ -205,3 +205,13 @@ def test_enriched_rules(spark):
     rows = {r.source_offset: r for r in ingest.fact_rows(log).collect()}
     assert rows[9].date_id == dt.date(2024, 2, 29) and rows[4].warning_level is None
     assert rows[5].location_id is None and math.isnan(rows[12].feels_like_temperature)
+
+
+def test_ingest_quality_counts(spark, small_dir):
+    expected = {}
+    for table, classify in [("raw_messages", raw_reason), ("enriched_messages", enriched_reason)]:
+        for _, _, _, payload in _distinct(small_dir, table):
+            key = (table, classify(payload)[0] or "accepted")
+            expected[key] = expected.get(key, 0) + 1
+    got = {(r.log, r.outcome): r.records for r in jobs.ingest_quality(spark, small_dir).collect()}
+    assert got == expected
