@@ -38,6 +38,11 @@ def build_session(master: str = "local[*]", app_name: str = "heatwatch",
         # small shuffles spread over the cores instead of merging them into one task.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+        # Live rollups keep one state row per bucket; RocksDB holds it on local
+        # disk (with a changelog in the checkpoint) rather than in executor memory.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
