@@ -164,14 +164,23 @@ def first_location_per_name(locations: DataFrame) -> DataFrame:
     )
 
 
+_BUSIEST: dict[tuple, str | None] = {}
+
+
 def busiest_location_name(wh: Warehouse) -> str | None:
     """Name of the station whose location_id has the most fact rows.
 
     Ties go to the smallest location_id, and a code registered twice to its
     first name in lookup order.  Only one aggregated row reaches the driver.
+    The answer is remembered for the same tables (same plans over the same
+    files) in the same session.
     """
-    counts = wh.facts.where(F.col("location_id").isNotNull()).groupBy("location_id").count()
-    top = counts.orderBy(F.col("count").desc(), F.col("location_id")).limit(1)
-    named = top.join(wh.locations, "location_id").orderBy(*_lookup_order()).limit(1)
-    row = named.select("location_name").first()
-    return row["location_name"] if row else None
+    key = (id(wh.facts.sparkSession), wh.facts.semanticHash(), tuple(sorted(wh.facts.inputFiles())),
+           wh.locations.semanticHash(), tuple(sorted(wh.locations.inputFiles())))
+    if key not in _BUSIEST:
+        counts = wh.facts.where(F.col("location_id").isNotNull()).groupBy("location_id").count()
+        top = counts.orderBy(F.col("count").desc(), F.col("location_id")).limit(1)
+        named = top.join(wh.locations, "location_id").orderBy(*_lookup_order()).limit(1)
+        row = named.select("location_name").first()
+        _BUSIEST[key] = row["location_name"] if row else None
+    return _BUSIEST[key]
