@@ -22,7 +22,7 @@ mode into a change table; readers take each key's row from the latest batch.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +33,8 @@ from heatwatch.operators import ingest
 from heatwatch.operators.conditions import whole_percent
 from heatwatch.operators.ids import highest_id
 from heatwatch.operators.load import FACT_CLUSTERING, LOADED_FACT_SCHEMA, not_yet_seen, numbered_facts
-from heatwatch.operators.rollups import bucket_label, bucket_means, grain_of
-from heatwatch.operators.star import bounded_broadcast, drop_incomplete
+from heatwatch.operators.rollups import bucket_means, grain_of
+from heatwatch.operators.star import drop_incomplete, star_join
 from heatwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, MESSAGE_KEY, METRICS
 from heatwatch.sources import batches
 from heatwatch.sources.messages import distinct_records, read_message_stream
@@ -267,15 +267,9 @@ def read_fact_stream(spark: SparkSession, facts_path: str,
 
 
 def joined_stream(facts: DataFrame, wh: Warehouse) -> DataFrame:
-    """Stream-static star join (static dimensions broadcast after a size check)."""
-    joined = (
-        facts
-        .join(bounded_broadcast(wh.locations), "location_id")
-        .join(bounded_broadcast(wh.times), "time_id")
-        .join(bounded_broadcast(wh.dates), "date_id")
-        .join(bounded_broadcast(wh.warnings), "warning_level")
-    )
-    return joined.select(*HISTORY_COLUMNS)
+    """Stream-static star join: the streaming facts joined to the warehouse's
+    static dimensions exactly as ``star_join`` does (size-checked broadcasts)."""
+    return star_join(replace(wh, facts=facts))
 
 
 def _changes_sink(folders: StreamFolders, name: str):
