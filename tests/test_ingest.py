@@ -207,11 +207,22 @@ def test_enriched_rules(spark):
     assert rows[5].location_id is None and math.isnan(rows[12].feels_like_temperature)
 
 
-def test_ingest_quality_counts(spark, small_dir):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_quality_counts(spark, request, folder):
+    data = request.getfixturevalue(folder)
     expected = {}
     for table, classify in [("raw_messages", raw_reason), ("enriched_messages", enriched_reason)]:
-        for _, _, _, payload in _distinct(small_dir, table):
+        for _, _, _, payload in _distinct(data, table):
             key = (table, classify(payload)[0] or "accepted")
             expected[key] = expected.get(key, 0) + 1
-    got = {(r.log, r.outcome): r.records for r in jobs.ingest_quality(spark, small_dir).collect()}
+    got = {(r.log, r.outcome): r.records for r in jobs.ingest_quality(spark, data).collect()}
     assert got == expected
+
+
+def test_decoding_does_not_depend_on_partitioning(spark, odd_dir):
+    from heatwatch.sources.messages import read_message_log
+    log = read_message_log(spark, f"{odd_dir}/raw_messages.parquet")
+    base = sorted(map(tuple, ingest.encode_readings(distinct_records(log)).collect()))
+    for n in (1, 5):
+        again = sorted(map(tuple, ingest.encode_readings(distinct_records(log.repartition(n))).collect()))
+        assert again == base
