@@ -14,6 +14,9 @@ import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
+# Live tables whose final content equals a batch job's result over all rows read.
+SAME_AS = {"stream_current_conditions": "current_conditions"}
+
 
 def _read(name: str) -> str:
     with open(os.path.join(SQL_DIR, name), encoding="utf-8") as f:
@@ -38,4 +41,6 @@ def reference_sql() -> dict[str, str]:
             for key, text in fragments.items():
                 sql = sql.replace(key, text)
             out[fn[:-4]] = sql
+    for live, batch in SAME_AS.items():
+        out[live] = out[batch]
     return out
