@@ -263,6 +263,20 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.mapInArrow(_remove, f"{schema}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def text_without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` with all columns, each text without what an earlier document has.
+
+    Rows that lose everything go. Where a cut fell inside a character, the rest of it goes too.
+    """
+    clash = {name: free_name([*docs.columns, "kept"], f"{name}_of_row") for name in docs.columns if name.lower() in ("n_bytes", "n_removed", "n_spans", "kept")}
+    found = without_repeats(docs.withColumnsRenamed(clash), clash.get(id_col, id_col), clash.get(text_col, text_col), [clash.get(c, c) for c in docs.columns])
+    rest = F.when(F.col("n_removed") == 0, F.col(quoted(clash.get(text_col, text_col)))).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
+    left = found.where("n_removed = 0 or n_removed < n_bytes").select(
+        *((rest if c == text_col else F.col(quoted(clash.get(c, c)))).alias(c) for c in docs.columns)
+    )
+    return left
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to earlier ones, with a digest of the bytes that stay."""
     found = without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
