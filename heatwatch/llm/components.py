@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.session import new_work_dir
@@ -13,9 +15,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then start from files that every executor can read, whichever executors are lost.
     """
-    path = new_work_dir(df.sparkSession, name)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which would fill the executors' disks.
+
+    It does so once the driver's JVM has collected their plans. Those stay in use for a moment after a
+    step's end, while its last events are handled.
+    """
+    for _ in range(2):  # what only the plans referred to goes in the second round
+        time.sleep(1.5)
+        spark.sparkContext._jvm.System.gc()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

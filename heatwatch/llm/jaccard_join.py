@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatwatch.llm.blocks import Worker, blocks, free_name, per_document, quoted, text_results
-from heatwatch.llm.components import connected_components, stored
+from heatwatch.llm.components import connected_components, release_shuffles, stored
 from heatwatch.llm.words import mixed, sequence_hashes, words_of
 
 #: Words in a shingle, and the least intersection of two linked sets in percent of their union.
@@ -167,6 +167,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keys = _keys(texts, common)
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = stored(keys.join(shared, "key").distinct(), "shared-keys")
+    release_shuffles(docs.sparkSession)
 
     # One document stands for each node; its id beside the node spreads the copies of a text.
     nodes = signed.join(members.select("node").distinct(), "node", "left_semi")
@@ -176,6 +177,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     told = told.select("doc_id", "text", F.col(f"{into}.node").alias("node"))
     told = told.join(nodes, (told.node == nodes.node) & told.doc_id.eqNullSafe(nodes.doc_id), "left_semi")
     node_texts = stored(told.select("node", "text").dropDuplicates(["node"]), "node-texts")
+    release_shuffles(docs.sparkSession)
 
     stars = members.select("node", F.explode(F.array("low", "high")).alias("b")).where("node <> b")
     stars = stars.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()

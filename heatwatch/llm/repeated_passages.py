@@ -13,6 +13,7 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document wi
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.llm.blocks import blocks, bytes_of, free_name, quoted
-from heatwatch.llm.components import stored
+from heatwatch.llm.components import release_shuffles, stored
 from heatwatch.llm.words import BASE, INVERSE, mixed, powers
 
 #: Least bytes of a repeated passage, and bytes of the strings whose hashes make the keys.
@@ -172,15 +173,21 @@ def earlier_factors(segments: list[bytes], docs: np.ndarray) -> list[np.ndarray]
 
 
 #: Segment bytes that are sorted together; a key with more is sorted as a whole.
-SORTED_BYTES = 1 << 21
+SORTED_BYTES = 1 << 20
 
 
 def _earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows (key, segment, doc) in order of key: each segment's windows with an earlier match, as '01' text."""
 
     def flush(keys: list, segments: list, docs: list) -> pa.RecordBatch:
-        marks = earlier_factors(segments, np.array(docs, np.int64)) if segments else []
-        texts = [(m + np.uint8(48)).tobytes().decode() if m.any() else None for m in marks]
+        texts: list[str | None] = [None] * len(keys)
+        # A key with one segment has no differing neighbours: whoever repeats it repeats all of it.
+        several = np.flatnonzero(np.isin(keys, [k for k, n in Counter(keys).items() if n > 1]))
+        if len(several):
+            found = earlier_factors([segments[i] for i in several], np.array(docs, np.int64)[several])
+            for i, marks in zip(several.tolist(), found):
+                if marks.any():
+                    texts[i] = (marks + np.uint8(48)).tobytes().decode()
         return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(segments, pa.binary()), pa.array(docs, pa.int64()), pa.array(texts, pa.string())], names=["key", "segment", "first", "earlier"])
 
     held: tuple[list, list, list] = ([], [], [])
@@ -236,11 +243,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     told = texts.join(wanted, ["doc", "print"]).select("doc", "print", "keys", "text")
     segments = told.mapInArrow(_segments(common), "doc long, print long, start long, key long, segment binary")
     segments = stored(segments, "segments")
+    release_shuffles(docs.sparkSession)
 
     distinct = segments.groupBy("key", "segment").agg(F.min("doc").alias("doc"))
     factors = distinct.repartition("key").sortWithinPartitions("key").mapInArrow(_earlier, "key long, segment binary, first long, earlier string")
     name = F.xxhash64("key", "segment").alias("name")
-    factors = factors.select(name, "first", "earlier")
+    factors = stored(factors.select(name, "first", "earlier"), "factors")
+    release_shuffles(docs.sparkSession)
     places = segments.select("doc", "print", "start", F.octet_length("segment").alias("size"), name).join(factors, "name")
     places = places.where("doc > first or earlier is not null")
     # Where the document is the segment's first, only the marked windows have an earlier match.
@@ -252,7 +261,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     spans = places.select("doc", "print", F.explode(marked).alias("span")).groupBy("doc", "print").agg(F.collect_set("span").alias("spans"))
     copies = signs.join(firsts.withColumnRenamed("doc", "first"), "print").select("doc", "print", (F.col("doc") > F.col("first")).alias("whole"))
-    gone = copies.join(spans, ["doc", "print"], "left").where("whole or spans is not null")
+    gone = stored(copies.join(spans, ["doc", "print"], "left").where("whole or spans is not null"), "removals")
+    release_shuffles(docs.sparkSession)
 
     names = [free_name([*keep, "found_print"], n) for n in ("gone_doc", "gone_print")]
     gone = gone.toDF(*names, "whole", "spans")
