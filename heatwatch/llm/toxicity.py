@@ -182,7 +182,7 @@ def untrained(seed: int = 0) -> ToxicityModel:
     return ToxicityModel(weights | {"attend": normal(2 * STATE, scale=0.3), "out": normal(2 * STATE, scale=0.3), "shift": np.full(1, -2, np.float32)})
 
 
-def train_toxicity_model(texts: list[str], toxic: np.ndarray, passes: int = 4, batch: int = 256, rate: float = 0.05) -> ToxicityModel:
+def train_toxicity_model(texts: list[str], toxic: np.ndarray, passes: int = 5, rate: float = 0.05) -> ToxicityModel:
     """Learn from labels of whole texts, of which a few words decide.
 
     In the first pass each window has its text's label. Then only the windows count that the
@@ -203,6 +203,7 @@ def train_toxicity_model(texts: list[str], toxic: np.ndarray, passes: int = 4, b
             place = np.arange(len(order)) - np.searchsorted(w.text[order], w.text[order])
             chosen = order[place < np.where(toxic[w.text[order]] == 1, 1, 3)]
         random.shuffle(chosen)
+        batch = min(max(len(chosen) // 80, 8), 256)  # few texts still make for enough steps
         for i in range(0, len(chosen), batch):
             rows = chosen[i : i + batch]
             model.learn(w.part(rows), toxic[w.text[rows]], rate)
