@@ -20,21 +20,9 @@ from heatwatch.sources.warehouse import Warehouse
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-# Outcome of earlier size checks: (session, plan hash, input files, limit) -> fits.
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
 def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows.  The outcome is remembered for the
-    same plan over the same files in the same session, so a dimension is
-    checked once rather than once per query.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
+    """True when ``df`` has at most ``max_rows`` rows; counts at most one more."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -116,12 +104,13 @@ def drop_incomplete(joined: DataFrame, columns: list[str] | None = None) -> Data
     return joined.where(complete_rows(columns, dict(joined.dtypes)))
 
 
-def location_history(joined: DataFrame, name: str | None) -> DataFrame:
+def location_history(joined: DataFrame, name: str | None, every_location: bool = False) -> DataFrame:
     """One location name's whole joined history, in insertion (id) order.
 
-    Stations sharing the name are merged; ``name=None`` keeps every location.
+    Stations sharing the name are merged.  No row has the name None;
+    ``every_location`` keeps all rows instead.
     """
-    rows = joined if name is None else joined.where(F.col("location_name") == F.lit(name))
+    rows = joined if every_location else joined.where(F.col("location_name") == F.lit(name))
     return rows.orderBy("id")
 
 
@@ -164,23 +153,15 @@ def first_location_per_name(locations: DataFrame) -> DataFrame:
     )
 
 
-_BUSIEST: dict[tuple, str | None] = {}
-
-
 def busiest_location_name(wh: Warehouse) -> str | None:
     """Name of the station whose location_id has the most fact rows.
 
     Ties go to the smallest location_id, and a code registered twice to its
     first name in lookup order.  Only one aggregated row reaches the driver.
-    The answer is remembered for the same tables (same plans over the same
-    files) in the same session.
+    None when there are no readings or the station is not registered.
     """
-    key = (id(wh.facts.sparkSession), wh.facts.semanticHash(), tuple(sorted(wh.facts.inputFiles())),
-           wh.locations.semanticHash(), tuple(sorted(wh.locations.inputFiles())))
-    if key not in _BUSIEST:
-        counts = wh.facts.where(F.col("location_id").isNotNull()).groupBy("location_id").count()
-        top = counts.orderBy(F.col("count").desc(), F.col("location_id")).limit(1)
-        named = top.join(wh.locations, "location_id").orderBy(*_lookup_order()).limit(1)
-        row = named.select("location_name").first()
-        _BUSIEST[key] = row["location_name"] if row else None
-    return _BUSIEST[key]
+    counts = wh.facts.where(F.col("location_id").isNotNull()).groupBy("location_id").count()
+    top = counts.orderBy(F.col("count").desc(), F.col("location_id")).limit(1)
+    named = top.join(wh.locations, "location_id").orderBy(*_lookup_order()).limit(1)
+    row = named.select("location_name").first()
+    return row["location_name"] if row else None

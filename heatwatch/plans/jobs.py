@@ -184,6 +184,12 @@ def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
+# Columns of what the streams write.
+_POSITION = "source_partition INT, source_offset BIGINT, received_at TIMESTAMP"
+_READING = "location STRING, temperature DOUBLE, humidity DOUBLE"
+_MESSAGES = f"{_POSITION}, payload STRING"
+
+
 def _folders(spark: SparkSession, name: str) -> streams.StreamFolders:
     return streams.StreamFolders(new_work_dir(_session(spark), name))
 
@@ -192,7 +198,7 @@ def relay_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log and forward every readable payload, re-serialised."""
     folders = _folders(spark, "relay")
     streams.relay_stream(spark, table_path(data_dir, RAW_LOG), folders)
-    return spark.read.parquet(folders.path("forwarded")).select(
+    return batches.read_output(spark, folders.path("forwarded"), _MESSAGES).select(
         "source_partition", "source_offset", "received_at", "payload")
 
 
@@ -200,7 +206,7 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log into enriched JSON messages (rejects set aside)."""
     folders = _folders(spark, "enrich")
     streams.enrich_stream(spark, table_path(data_dir, RAW_LOG), folders)
-    return spark.read.parquet(folders.path("enriched")).select(
+    return batches.read_output(spark, folders.path("enriched"), _MESSAGES).select(
         "source_partition", "source_offset", "payload")
 
 
@@ -208,7 +214,7 @@ def write_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream enriched messages keyed by location, in arrival order per key."""
     folders = _folders(spark, "publish")
     streams.enrich_stream(spark, table_path(data_dir, RAW_LOG), folders, keyed=True)
-    return spark.read.parquet(folders.path("enriched")).select(
+    return batches.read_output(spark, folders.path("enriched"), f"{_MESSAGES}, key STRING").select(
         "source_partition", "source_offset", "key", F.col("payload").alias("value"))
 
 
@@ -216,14 +222,17 @@ def read_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log and decode each record once."""
     folders = _folders(spark, "read_raw")
     streams.decode_stream(spark, table_path(data_dir, RAW_LOG), folders)
-    return spark.read.parquet(folders.path("decoded")).drop(batches.BATCH_COLUMN)
+    return batches.read_output(
+        spark, folders.path("decoded"), f"{_POSITION}, {_READING}, valid BOOLEAN")
 
 
 def read_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the enriched log and decode each loadable record once."""
     folders = _folders(spark, "read_enriched")
     streams.decode_stream(spark, table_path(data_dir, ENRICHED_LOG), folders, enriched_log=True)
-    return spark.read.parquet(folders.path("decoded")).drop(batches.BATCH_COLUMN)
+    return batches.read_output(
+        spark, folders.path("decoded"),
+        f"{_POSITION}, {_READING}, feels_like_temperature DOUBLE, warning_level INT, time_id STRING, date_id DATE")
 
 
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stored_file(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder, None if there is none; works for any
+    path that Spark can read, with or without a scheme."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(hadoop_path) if files.exists(hadoop_path) else None
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    status = stored_file(spark, path)
+    return status is not None and status.isFile()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     root = checkpoint_root(spark)

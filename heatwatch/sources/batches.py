@@ -9,12 +9,12 @@ which Spark prunes to the matching folders.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heatwatch.session import stored_file
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -39,10 +39,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, sort_within: list[str]
         .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def exists(path: str) -> bool:
-    if "://" in path:
-        return True
-    return os.path.isdir(path) and any(n.startswith(BATCH_COLUMN + "=") for n in os.listdir(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether any batch with rows has been written to the folder table at ``path``."""
+    if stored_file(spark, path) is None:
+        return False
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path, BATCH_COLUMN + "=*")
+    return bool(folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder))
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Everything written to the folder table at ``path``; without any batch, no rows."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None,
@@ -50,7 +59,7 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None,
     """All batches of a folder table (only those below ``before`` if given);
     None when nothing has been written yet.  ``schema`` fixes the column types,
     partition columns included (``batch_id`` is added when missing)."""
-    if not exists(path):
+    if not exists(spark, path):
         return None
     reader = spark.read
     if schema is not None:

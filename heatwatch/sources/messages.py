@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwatch.schemas import MESSAGE_KEY, MESSAGE_LOG_SCHEMA
+from heatwatch.session import is_single_file
 
 
 def read_message_log(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +31,7 @@ def read_message_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(MESSAGE_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if is_single_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)

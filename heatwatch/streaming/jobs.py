@@ -36,6 +36,7 @@ from heatwatch.operators.load import FACT_CLUSTERING, LOADED_FACT_SCHEMA, not_ye
 from heatwatch.operators.rollups import bucket_means, grain_of
 from heatwatch.operators.star import drop_incomplete, star_join
 from heatwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, MESSAGE_KEY, METRICS
+from heatwatch.session import is_single_file
 from heatwatch.sources import batches
 from heatwatch.sources.messages import distinct_records, read_message_stream
 from heatwatch.sources.warehouse import Warehouse
@@ -260,7 +261,7 @@ def read_fact_stream(spark: SparkSession, facts_path: str,
     reader = spark.readStream.schema(FACT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(facts_path):
+    if is_single_file(spark, facts_path):
         reader = reader.option("pathGlobFilter", os.path.basename(facts_path))
         facts_path = os.path.dirname(facts_path)
     return reader.parquet(facts_path).select(*FACT_COLUMNS)
