@@ -51,7 +51,7 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Everything written to the folder table at ``path``; without any batch, no rows."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None,
