@@ -5,8 +5,11 @@ Two sets link when their intersection holds at least 75 % of their union. The jo
 1. Documents with equal sets collapse into one node.
 2. Two sets that link share one of the first few shingles of each, in any order that all sets keep
    (a quarter of each set suffices). Rare shingles come first, so hardly any unrelated sets meet.
-3. Where such a key has several nodes, all are first held against two of them. What this leaves in
-   different groups meets in tiles of similar size.
+   What stands before the first shared one is in one set only. So its place bounds how large the
+   other set may be, and edited copies with too many words of their own drop out before any pair forms.
+3. Where such a key has several nodes, all are first held against the one with the least before the
+   key, the nearest to what they have in common. What this leaves in different groups meets in
+   tiles of similar size.
 4. A pair must pass a bound from the bit counts of its hashed bitmaps before the exact
    intersection of its sorted sets.
 """
@@ -113,7 +116,12 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def _keys(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """(key, node): the first shingles of each set, of which two sets that link share one at least."""
+    """The first shingles of each set as keys, of which two sets that link share one at least.
+
+    `reach` is the size of the largest set that may link if this key is the first shared one: with
+    i shingles before it, 7 * (n - i) must be at least 3 * (n + other). It falls with i, so a pair
+    that is out of reach at its first shared key is so at all others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,10 +129,14 @@ def _keys(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 sets = {node_of(s): s for s in shingle_sets(batch.column(0).slice(low, high - low), common) if len(s)}
                 if sets:
                     first = [s[: len(s) - -(-SIMILAR * len(s) // 100) + 1] for s in sets.values()]
-                    nodes = np.repeat(np.array([*sets], np.int64), [*map(len, first)])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first).view(np.int64)), pa.array(nodes)], names=["key", "node"])
+                    many = [*map(len, first)]
+                    nodes, sizes = np.repeat(np.array([*sets], np.int64), many), np.repeat([*map(len, sets.values())], many)
+                    before = np.concatenate([*map(np.arange, many)])
+                    reach = (100 * sizes - (100 + SIMILAR) * before) // SIMILAR
+                    columns = [np.concatenate(first).view(np.int64), nodes, sizes, reach]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["key", "node", "n_shingles", "reach"])
 
-    return texts.select("text").where("text is not null").mapInArrow(run, "key long, node long")
+    return texts.select("text").where("text is not null").mapInArrow(run, "key long, node long, n_shingles long, reach long")
 
 
 def _linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -165,8 +177,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     signed = stored(per_document(texts, "text", lambda: _features(common), FEATURES, ["doc_id"]), "shingle-sets")
 
     keys = _keys(texts, common)
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = stored(keys.join(shared, "key").distinct(), "shared-keys")
+    shared = keys.groupBy("key").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.min("n_shingles").alias("least"), F.max("reach").alias("most"),
+        F.max_by("node", F.col("reach") / F.col("n_shingles")).alias("leader"),
+    ).where("low < high")
+    members = keys.join(shared, "key").where("reach >= least and n_shingles <= most")
+    members = stored(members.select("key", "node", "n_shingles", "reach", "leader").distinct(), "shared-keys")
     release_shuffles(docs.sparkSession)
 
     # One document stands for each node; its id beside the node spreads the copies of a text.
@@ -179,18 +195,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     node_texts = stored(told.select("node", "text").dropDuplicates(["node"]), "node-texts")
     release_shuffles(docs.sparkSession)
 
-    stars = members.select("node", F.explode(F.array("low", "high")).alias("b")).where("node <> b")
-    stars = stars.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    stars = members.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     links = stored(_linked_pairs(stars, nodes, node_texts), "links")
     groups = connected_components(links)
 
-    rest = members.where("node <> low and node <> high").select("key", "node").join(groups, "node", "left")
-    rest = rest.select("key", "node", F.coalesce("component", "node").alias("component"))
+    rest = members.where("node <> leader").drop("leader").join(groups, "node", "left")
+    rest = rest.withColumn("component", F.coalesce("component", "node"))
     mixed_keys = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = rest.join(mixed_keys.select("key"), "key").join(nodes.select("node", "n_shingles"), "node")
+    rest = rest.join(mixed_keys.select("key"), "key")
     tiles = stored(rest.withColumn("band", F.floor(F.log("n_shingles") / BAND)), "tiles")
-    near = tiles.select("key", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"), F.col("node").alias("b"), F.col("component").alias("other"))
-    pairs = tiles.join(near, ["key", "band"]).where("node < b and component <> other").select(F.col("node").alias("a"), "b").distinct()
+    near = tiles.toDF("key", "b", "size_b", "reach_b", "other", "band")
+    near = near.withColumn("band", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)))
+    pairs = tiles.join(near, ["key", "band"]).where("node < b and component <> other and n_shingles <= reach_b and size_b <= reach")
+    pairs = pairs.select(F.col("node").alias("a"), "b").distinct()
     more = stored(_linked_pairs(pairs, nodes, node_texts), "links")
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionAll(more))
