@@ -48,21 +48,34 @@ def current_warning(joined: DataFrame, locations: DataFrame | None = None) -> Da
     return latest_rows(joined, locations).select("location_name", "warning_level", "warning_text")
 
 
-# Candidates for the number of decimals of a display text; values that need
-# more fall back to Spark's own spelling.
-_MAX_DECIMALS = 20
+# A double needs at most 17 digits, so from 1e-4 up at most 20 decimals.
+_MAX_DIGITS, _MAX_DECIMALS = 17, 20
+
+
+def _first_exact(d: Column, formats: list[str]) -> Column:
+    """The first of the spellings that reads back as ``d``."""
+    texts = [F.format_string(f, d) for f in formats]
+    return F.coalesce(*[F.when(text.try_cast("double") == d, text) for text in texts])
 
 
 def shortest_decimal(x: Column) -> Column:
-    """Shortest plain decimal that reads back as the same double, with at least
-    one digit after the point (``23.45``, ``-5.0``); ``NaN``, ``Infinity``."""
+    """Shortest text that reads back as the same double.
+
+    Zero and magnitudes from 1e-4 to below 1e16 are plain decimals with at least
+    one digit after the point (``23.45``, ``-5.0``), others have an exponent
+    (``1e-05``, ``1.25e-20``).  ``nan``, ``inf`` and ``-inf`` stand for the rest.
+    """
     d = x.cast("double")
-    out = F.when(d.isNull(), F.lit(None).cast("string")).when(
-        F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), d.cast("string"))
-    for places in range(1, _MAX_DECIMALS + 1):
-        text = F.format_string(f"%.{places}f", d)
-        out = out.when(text.cast("double") == d, text)
-    return out.otherwise(d.cast("string"))
+    size = F.abs(d)
+    plain = _first_exact(d, [f"%.{places}f" for places in range(1, _MAX_DECIMALS + 1)])
+    with_exponent = _first_exact(d, [f"%.{places}e" for places in range(_MAX_DIGITS)])
+    return (
+        F.when(d.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(d), "nan")
+        .when(size == float("inf"), F.when(d > 0, "inf").otherwise("-inf"))
+        .when((size == 0) | (size >= 1e-4) & (size < 1e16), plain)
+        .otherwise(with_exponent)
+    )
 
 
 def current_conditions_display(conditions: DataFrame) -> DataFrame:

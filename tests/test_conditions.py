@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
 
 from heatwatch.plans import jobs
@@ -12,8 +10,6 @@ from heatwatch.plans import jobs
 def _text(x, unit):
     if x is None:
         return None
-    if math.isnan(x):
-        return "NaN" + unit
     return repr(float(x)) + unit
 
 
@@ -33,7 +29,9 @@ def test_display_texts(spark, request, folder):
 
 def test_shortest_spelling(spark):
     from heatwatch.operators.conditions import shortest_decimal
-    values = [23.45, -5.0, 29.689165055560005, 0.1 + 0.2, 100.0, -0.0, 1e-3, 12345.678901234567]
+    values = [23.45, -5.0, 29.689165055560005, 0.1 + 0.2, 100.0, -0.0, 1e-3, 12345.678901234567, 1e-4, 1.2345678901234567e-4,
+              1e-5, 1.5e-19, 1.25e-20, -9.87e-300, 9999999999999998.0, 1e16, 1.7976931348623157e308,
+              float("nan"), float("inf"), float("-inf")]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.t for r in df.select(shortest_decimal(df.x).alias("t")).collect()]
     assert got == [repr(v) for v in values]
