@@ -88,7 +88,9 @@ def warning_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar-day and minute keys of every distinct raw record (UTC)."""
-    return raw_records(spark, data_dir).select(
+    # Copies of a record share its position and time, so the payload is never read.
+    log = read_message_log(_session(spark), table_path(data_dir, RAW_LOG))
+    return log.select("source_partition", "source_offset", "received_at").distinct().select(
         "source_partition", "source_offset",
         date_key("received_at").alias("date_id"), time_key("received_at").alias("time_id"))
 
@@ -117,7 +119,8 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids continuing the warehouse sequence for every new fact row, in arrival order."""
     spark = _session(spark)
     after = highest_id(scan_facts(spark, table_path(data_dir, FACT_TABLE)))
-    rows = ingest.fact_rows(enriched_records(spark, data_dir))
+    rows = ingest.fact_rows(enriched_records(spark, data_dir)).select(
+        "source_partition", "source_offset", "received_at")
     return number_rows(rows, after).select("source_partition", "source_offset", "id")
 
 
@@ -142,19 +145,20 @@ def load_enriched(spark: SparkSession, data_dir: str, target: str | None = None)
     Writes the new rows (with their log positions) and the rejected records
     under ``target`` (a fresh folder by default) and returns ``target``.  A
     second run over the same input finds every position loaded and adds
-    nothing.
+    nothing.  A load that stopped before its last write is replaced by the next
+    one, which gives its rows the same ids.
     """
     spark = _session(spark)
     target = target or new_work_dir(spark, "append_facts")
     existing = scan_facts(spark, table_path(data_dir, FACT_TABLE))
     records = enriched_records(spark, data_dir)
     handled = batches.read_batches(spark, f"{target}/positions")
-    progress = batches.read_batches(spark, f"{target}/progress")
     fresh = not_yet_seen(records, handled).persist()
     classified = ingest.classify_enriched(fresh).persist()
     load_id = 0 if handled is None else int(handled.agg(F.max(batches.BATCH_COLUMN)).first()[0]) + 1
     after = highest_id(existing)
-    if progress is not None:
+    if load_id:
+        progress = batches.read_batches(spark, f"{target}/progress", before=load_id)
         after = max(after, int(progress.agg(F.max("last_id")).first()[0]))
     facts = numbered_facts(ingest.classified_fact_rows(classified), after)
     last = after + facts.count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from heatwatch.operators.ids import assign_ids, highest_id
@@ -50,3 +51,24 @@ def test_append_is_idempotent(spark, small_dir, scratch):
     assert highest_id(second) == highest_id(first)
     rejects = batches.read_batches(spark, f"{target}/rejects")
     assert rejects.count() == jobs.reject_enriched_messages(spark, small_dir).count()
+
+
+@pytest.mark.parametrize("stopped_at", ["facts", "rejects", "progress", "positions"])
+def test_repeated_load_leaves_no_gap(spark, small_dir, scratch, monkeypatch, stopped_at):
+    """A load that fails at any of its writes can be repeated: ids have no gaps or repeats."""
+    write = batches.write_batch
+
+    def failing(df, path, *args, **kwargs):
+        if path.endswith(stopped_at):
+            raise OSError("made-up failure")
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(batches, "write_batch", failing)
+    with pytest.raises(OSError):
+        jobs.load_enriched(spark, small_dir, scratch)
+    monkeypatch.setattr(batches, "write_batch", write)
+    jobs.load_enriched(spark, small_dir, scratch)
+    top = highest_id(jobs.scan_warehouse(spark, small_dir))
+    ids = batches.read_batches(spark, f"{scratch}/facts").agg(F.min("id"), F.max("id"), F.countDistinct("id"), F.count("*")).first()
+    n = jobs.fact_rows(spark, small_dir).count()
+    assert tuple(ids) == (top + 1, top + n, n, n)

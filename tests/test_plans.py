@@ -49,3 +49,7 @@ def test_rollup_reads_only_needed_columns(spark, small_dir):
 def test_single_shuffle_before_decoding(spark, small_dir):
     plan = _plan(jobs.encode_readings(spark, small_dir))
     assert plan.count("Exchange") == 1
+
+
+def test_time_keys_do_not_read_payloads(spark, small_dir):
+    assert "payload" not in _plan(jobs.time_keys(spark, small_dir))
