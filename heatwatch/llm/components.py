@@ -32,21 +32,24 @@ def release_shuffles(spark: SparkSession) -> None:
         spark.sparkContext._jvm.System.gc()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node of `edges` (a, b) is either a centre or has one edge only, to its centre."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionAll(edges.select("b", F.lit(0)))
+    counts = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count("up").alias("n"))
+    return counts.agg(F.count_if(F.expr("ups > 0 and n > 1"))).first()[0] == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` (the smallest node it can reach) for every node of `edges` (a, b).
 
-    Alternates two steps until nothing changes: each node's larger neighbours are linked to the
+    Alternates two steps until all components are stars: each node's larger neighbours are linked to the
     smallest node around it, then its smaller neighbours are. Every step keeps the components, has
     at most as many edges as before and shrinks the distances, so a few rounds suffice. All of it
     is grouping and joining by node; no component is ever gathered in one place.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    edges, before = stored(edges, "edges"), None
-    while True:
-        mark = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if mark[0] == 0 or mark == before:
-            break
-        before = mark
+    edges = stored(edges, "edges")
+    while not _are_stars(edges):
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
