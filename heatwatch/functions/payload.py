@@ -67,15 +67,6 @@ def readable_value(attempts: Column) -> Column:
     return F.when(readable, value)
 
 
-def parse_payload(payload: Column | str) -> Column:
-    """The payload's JSON value as VARIANT, or NULL when it is not readable.
-
-    ``payload`` is BINARY (or STRING).  A JSON ``null`` document is readable
-    and gives a variant null, which is not an SQL NULL.
-    """
-    return readable_value(parse_attempts(payload))
-
-
 def json_type(value: Column) -> Column:
     """Type name of a variant: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN,
     OBJECT<...>, ARRAY<...>, VOID for JSON null; NULL for an absent value."""
@@ -127,17 +118,6 @@ def as_text(member: Column) -> Column:
     return F.try_variant_get(member, "$", "string")
 
 
-def _nonfinite_double(member: Column) -> Column:
-    d = as_double(member)
-    return (json_type(member) == "DOUBLE") & (F.isnan(d) | (F.abs(d) == F.lit(float("inf"))))
-
-
-def _value_text(member: Column) -> Column:
-    """JSON text of a variant, writing top-level non-finite doubles as bare
-    ``NaN``, ``Infinity`` and ``-Infinity`` (Spark's writer would quote them)."""
-    return F.when(_nonfinite_double(member), as_double(member).cast("string")).otherwise(F.to_json(member))
-
-
 def _key_text(key: Column) -> Column:
     quoted = F.to_json(F.array(key))
     return F.substring(quoted, F.lit(2), F.length(quoted) - 2)
@@ -147,7 +127,7 @@ def _member_texts(members: Column) -> Column:
     """``"key":value`` texts of a MAP<STRING, VARIANT>."""
     return F.transform(
         F.map_entries(members),
-        lambda e: F.concat(_key_text(e["key"]), F.lit(":"), _value_text(e["value"])),
+        lambda e: F.concat(_key_text(e["key"]), F.lit(":"), F.to_json(e["value"])),
     )
 
 
@@ -156,43 +136,32 @@ def object_members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-_QUOTED_NONFINITE = r'"(NaN|Infinity|-Infinity)"'
-
+# Everything up to the next non-finite number outside a string literal, and that number.
+_NEXT_NONFINITE = rf'\G((?:[^"NI-]++|{_STRING_LITERAL}|-(?!Infinity))*+)(NaN|-?Infinity)'
 
-def bare_nonfinite(text: Column, source: Column) -> Column:
-    """Unquote non-finite numbers nested anywhere in ``text``, the JSON
-    written for the payload ``source`` (its original text).
 
-    Spark's variant writer quotes NaN and ±Infinity below the top level.  When
-    the source holds no string spelled ``"NaN"``, ``"Infinity"`` or
-    ``"-Infinity"`` and no ``\\u`` escape (the only other way to spell one),
-    every such quoted token in ``text`` is a number and is unquoted; otherwise
-    ``text`` is kept as written, with bare tokens at the top two levels only.
-    """
-    raw = source.cast("string")
-    may_hold = raw.contains("NaN") | raw.contains("Infinity")
-    safe = ~raw.rlike(_QUOTED_NONFINITE) & ~raw.contains("\\u")
-    return F.when(may_hold & safe, F.regexp_replace(text, _QUOTED_NONFINITE, "$1")).otherwise(text)
+def _has_nonfinite(payload: Column) -> Column:
+    text = payload.cast("string")
+    return text.contains("NaN") | text.contains("Infinity")
 
 
-def to_json_text(value: Column) -> Column:
-    """Serialise a variant as JSON text.
+def writable_value(value: Column, payload: Column) -> Column:
+    """``value``, the parsed ``payload``, with its non-finite numbers as marked strings.
 
-    Non-finite numbers are written as bare tokens at the top level and one
-    level down (object members and array elements); deeper ones are written
-    by Spark's variant writer, which quotes them (see ``bare_nonfinite``).
+    Spark's variant writer quotes NaN and ±Infinity, so that they look like strings of that
+    spelling. The mark, a digest of the payload, tells them apart; ``bare_nonfinite`` takes it
+    and the quotes away again.
     """
-    members = object_members(value)
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    object_text = F.concat(F.lit("{"), F.array_join(_member_texts(members), ","), F.lit("}"))
-    array_text = F.concat(
-        F.lit("["), F.array_join(F.transform(elements, _value_text), ","), F.lit("]"))
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(members.isNotNull(), object_text)
-        .when(elements.isNotNull(), array_text)
-        .otherwise(_value_text(value))
-    )
+    marked = F.regexp_replace(payload.cast("string"), F.lit(_NEXT_NONFINITE), F.concat(F.lit('$1"'), F.md5(payload), F.lit('$2"')))
+    return F.when(_has_nonfinite(payload), F.from_json(marked, "variant", _STRICT)).otherwise(value)
+
+
+def bare_nonfinite(text: Column, payload: Column) -> Column:
+    """``text``, written from a ``writable_value``, with bare non-finite numbers at any depth."""
+    bare = text
+    for number in ("NaN", "Infinity", "-Infinity"):
+        bare = F.replace(bare, F.concat(F.lit('"'), F.md5(payload), F.lit(f'{number}"')), F.lit(number))
+    return F.when(_has_nonfinite(payload), bare).otherwise(text)
 
 
 def number_text(x: Column) -> Column:

@@ -140,7 +140,7 @@ def enrich_readings(records: DataFrame) -> DataFrame:
 def enriched_message_text(enriched: DataFrame) -> Column:
     """JSON text of the enriched message: every original key kept, the four
     enrichment keys set, non-finite numbers written as bare tokens."""
-    text = P.object_with(F.col("_value"), {
+    text = P.object_with(P.writable_value(F.col("_value"), F.col("payload")), {
         "feels_like_temperature": P.number_text(F.col("feels_like_temperature")),
         "warning_level": F.col("warning_level").cast("string"),
         "time_id": P.string_text(F.col("time_id")),
@@ -169,7 +169,7 @@ def relay_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``relay`` over records already carrying ``_value`` (``with_parsed``)."""
     forwarded = parsed.where(F.col("_value").isNotNull()).select(
         "source_partition", "source_offset", "received_at",
-        P.bare_nonfinite(P.to_json_text(F.col("_value")), F.col("payload")).alias("payload"))
+        P.bare_nonfinite(F.to_json(P.writable_value(F.col("_value"), F.col("payload"))), F.col("payload")).alias("payload"))
     rejected = parsed.where(F.col("_value").isNull()).select(
         "source_partition", "source_offset", "received_at", "payload",
         F.lit(UNREADABLE).alias("reason"))

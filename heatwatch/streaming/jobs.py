@@ -372,8 +372,9 @@ def hourly_rollup_watermarked(spark: SparkSession, facts_path: str, wh: Warehous
 
     The reading time is its ``date_id`` plus hour and minute.  A bucket is
     emitted once, when the watermark (latest reading time minus ``lateness``)
-    passes its end; rows for a closed bucket are dropped.  Output goes to an
-    append-only file table.
+    passes its end; rows for a closed bucket are dropped.  Rows dated in the
+    future are left out, as one of them would close every other bucket.  Output
+    goes to an append-only file table.
     """
     joined = drop_incomplete(joined_stream(read_fact_stream(spark, facts_path), wh), HISTORY_COLUMNS)
     stamped = joined.withColumn(
@@ -381,7 +382,7 @@ def hourly_rollup_watermarked(spark: SparkSession, facts_path: str, wh: Warehous
         F.timestamp_seconds(
             F.unix_date("date_id").cast("long") * 86400
             + F.col("hour").cast("long") * 3600 + F.col("minute").cast("long") * 60),
-    )
+    ).where(F.col("reading_time") <= F.current_timestamp())
     hourly = (
         stamped.withWatermark("reading_time", lateness)
         .groupBy("location_name", F.window("reading_time", "1 hour"))

@@ -119,6 +119,7 @@ PAYLOADS = [
     (b'{"location":"F","temperature":1,"humidity":2,"battery":{"v":NaN,"w":[1,-Infinity]}}', None),
     (b'{"location":"NaN","temperature":1,"humidity":2,"battery":{"v":NaN}}', None),
     (b'{"location":"F","temperature":+INF,"humidity":2}', "unreadable"),
+    (b'{"location":"\\u004eaN","temperature":-1,"humidity":2,"a":[{"b":[-Infinity,"-Infinity","x\\"NaN",NaN,-2]}]}', None),
     (b'{"location":"F","temperature":1,"humidity":-INF}', "unreadable"),
     (b'{"location":"F","temperature":+Infinity,"humidity":2}', "unreadable"),
     (b'{"location":"F","temperature":1,"humidity":2,"note":"x \\" +INF +Infinity"}', None),
@@ -149,8 +150,7 @@ def test_payload_rules(spark):
     assert first["date_id"] == "2024-12-31" and first["time_id"] == "23:59:00"
     nested = json.loads(encoded[21])
     assert math.isnan(nested["battery"]["v"]) and nested["battery"]["w"] == [1, float("-inf")]
-    # a string spelled "NaN" in the payload keeps deeper non-finite numbers as written by Spark
-    assert json.loads(encoded[22])["location"] == "NaN"
+    assert json.loads(encoded[22])["location"] == "NaN" and math.isnan(json.loads(encoded[22])["battery"]["v"])
 
 
 def test_relay_forwards_any_readable_value(spark):
@@ -161,9 +161,6 @@ def test_relay_forwards_any_readable_value(spark):
     for i, (payload, reason) in enumerate(PAYLOADS):
         if reason == "unreadable":
             assert i in rej and i not in fwd
-        elif i == 22:
-            # a string spelled "NaN" plus a nested NaN: the nested one stays quoted
-            assert json.loads(fwd[i])["location"] == "NaN" and json.loads(fwd[i])["battery"]["v"] == "NaN"
         else:
             assert same_json(json.loads(fwd[i]), json.loads(payload)), fwd[i]
     assert len(fwd) + len(rej) == len(PAYLOADS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from heatwatch.operators import rollups, star
 from heatwatch.operators.conditions import current_conditions
 from heatwatch.plans import jobs
-from heatwatch.schemas import MESSAGE_LOG_SCHEMA
+from heatwatch.schemas import FACT_SCHEMA, MESSAGE_LOG_SCHEMA
 from heatwatch.sources.warehouse import open_warehouse, scan_facts, table_path
 from heatwatch.streaming import jobs as streams
 from tests.compare import assert_same_rows
@@ -197,3 +197,22 @@ def test_redelivered_records_are_forwarded_once(spark, scratch):
     assert spark.read.parquet(relay.path("rejects")).count() == 1
     streams.relay_stream(spark, log, relay, max_files_per_trigger=1)
     assert spark.read.parquet(relay.path("forwarded")).count() == 29
+
+
+def test_a_date_in_the_future_closes_no_hour(spark, small_dir, scratch):
+    wh = open_warehouse(spark, small_dir)
+    feed, folders = os.path.join(scratch, "facts"), streams.StreamFolders(os.path.join(scratch, "job"))
+
+    def add(part: int, day: str, hours) -> None:
+        # made-up readings of one station
+        rows = [(i, "F", 20.0 + h, 50.0, 20.0, dt.date.fromisoformat(day), f"{h:02d}:00:00", 0) for i, h in enumerate(hours)]
+        spark.createDataFrame(rows, FACT_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"part={part}"))
+
+    add(1, "9999-12-31", [5])
+    streams.hourly_rollup_watermarked(spark, feed, wh, folders)
+    add(2, "2025-06-01", range(12))
+    streams.hourly_rollup_watermarked(spark, feed, wh, folders)
+    add(3, "2025-06-01", [1])  # too late: its hour is closed
+    add(4, "2025-06-02", [0])
+    out = streams.hourly_rollup_watermarked(spark, feed, wh, folders).where("date_id = '2025-06-01'")
+    assert sorted((r.hour, r.temperature) for r in out.collect()) == [(h, 20.0 + h) for h in range(12)]
