@@ -39,6 +39,8 @@ ASIDE_NAMES = {
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Branches below this importance go.
 LEAST_IMPORTANCE = 0.5
+#: Groups that each site's pages are dealt into, so that a large site isn't one task.
+SITE_PARTS = 64
 
 OPENING = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*+)")
 ATTRIBUTES = re.compile(r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
@@ -163,7 +165,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    found = pages.join(template_styles(pages.select("host", "html")), "host", "left").select("page_id", "url", "html", "paths")
+    templates = template_styles(pages.select("host", "html")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))))
+    parts = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SITE_PARTS)).cast("int"))
+    found = parts.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "paths")
     schema = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in pages.select("page_id", "url").schema)
     return found.mapInArrow(_main_text, f"{schema}, text string").withColumn("n_chars", F.char_length("text").cast("long"))
 
