@@ -3,16 +3,19 @@
 The pages of a site merge into one tree of styles: each node is a path of block elements with their
 classes. A branch whose content varies from page to page matters; one that says the same everywhere is
 part of the template. The entropy of what a node holds, over the pages that have it, measures that, and
-branches of low importance leave each page. Elements that state their role need no statistics: an
-article matters, and menus, forms, adverts and comments don't.
+nodes of low importance leave each page. Elements that state their role need no statistics: an
+article matters, and menus and forms don't. A word in a class or id, such as "sidebar", only casts
+doubt on a branch, as the whole page may stand in a "has-sidebar": importance decides there too.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,39 +32,68 @@ BLOCK = {
 ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "object", "select", "svg"}
 #: Elements whose content isn't markup.
 RAW = {"noscript", "script", "style", "template", "textarea", "title"}
-#: Words in a class, id or role that say the same.
+#: Words that say the same in a role, and make a branch doubtful in a class or id.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer",
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe",
 }
+#: Their ids are made from their words, so that links can lead there.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: A new one of these ends an open one of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Branches below this importance go.
+#: Nodes below this importance go.
 LEAST_IMPORTANCE = 0.5
 #: Groups that each site's pages are dealt into, so that a large site isn't one task.
 SITE_PARTS = 64
 
 OPENING = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*+)")
 ATTRIBUTES = re.compile(r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
-def page_blocks(page: str) -> list[tuple[str, str, bool | None]]:
-    """The blocks of a page in order: path of styles, text, and whether the markup says that it matters.
+class Block(NamedTuple):
+    """A text, the style whose importance speaks for it, and what the markup says about it."""
 
-    The last is None where only statistics can tell. A missing end tag ends with its parent.
+    style: str
+    text: str
+    in_article: bool
+    #: Whether only statistics can tell if it matters.
+    open: bool
+    #: How many doubtful branches it stands in.
+    doubts: int
+
+
+class Element(NamedTuple):
+    """An open element. `branch` is the doubtful branch of an article that it stands in, if any."""
+
+    name: str = ""
+    path: str = ""
+    aside: bool = False
+    in_article: bool = False
+    branch: str = ""
+    doubts: int = 0
+
+
+def _words(names: str) -> set[str]:
+    return {*re.split(r"[\W_]+", names)}
+
+
+def page_blocks(page: str) -> list[Block]:
+    """The blocks of a page in order, without those that the markup rules out.
+
+    A missing end tag ends with its parent. An article's doubtful branch is judged as a whole.
     """
-    out: list[tuple[str, str, bool | None]] = []
-    # Open elements: name, path, and what the markup says about them.
-    stack: list[tuple[str, str, bool | None]] = [("", "", None)]
+    out: list[Block] = []
+    stack = [Element()]
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and stack[-1][2] is not False:
-            out.append((stack[-1][1], text, stack[-1][2]))
+        top = stack[-1]
+        if text and not top.aside:
+            out.append(Block(top.branch or top.path, text, top.in_article, not top.in_article or bool(top.branch), top.doubts))
 
     at, quoting = 0, True
     while True:
@@ -91,25 +123,29 @@ def page_blocks(page: str) -> list[tuple[str, str, bool | None]]:
         elif name not in BLOCK and name not in ASIDE:
             continue
         elif tag[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
             end_block()
             if depth:
                 del stack[depth:]
         else:
             end_block()
             closes = CLOSES.get(name, set())
-            while stack[-1][0] == "p" or stack[-1][0] in closes:
+            while stack[-1].name == "p" or stack[-1].name in closes:
                 stack.pop()
-            _, path, matters = stack[-1]
-            named = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
+            _, path, aside, in_article, branch, doubts = stack[-1]
+            found = [(kind.lower(), "".join(value).lower()) for kind, *value in NAMES.findall(attributes)]
+            named = " ".join(value for _, value in found)
+            path += f">{name}" + f".{'.'.join(sorted(named.split()))}" * bool(named)
             if name in ("article", "main"):
-                matters = matters is not False
-            elif name == "header" and matters:
-                pass  # an article's own heading
-            elif matters is not False and name not in ("body", "html") and (name in ASIDE or ASIDE_NAMES & {*re.split(r"[\W_]+", named)}):
-                matters = False
+                in_article, branch = not aside, ""
+            elif aside or name in ("body", "html") or name == "header" and in_article:
+                pass  # the last is an article's own heading
+            elif name in ASIDE or any(kind == "role" and ASIDE_NAMES & _words(value) for kind, value in found):
+                aside = True
+            elif named and name not in HEADINGS and ASIDE_NAMES & _words(named):
+                branch, doubts = path if in_article else "", doubts + 1
             if name != "hr":
-                stack.append((name, f"{path}>{name}" + f".{'.'.join(sorted(named.split()))}" * bool(named), matters))
+                stack.append(Element(name, path, aside, in_article, branch, doubts))
     end_block()
     return out
 
@@ -124,9 +160,9 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             held: dict[str, list[str]] = {}
-            for path, text, matters in page_blocks(page):
-                if matters is None:
-                    held.setdefault(path, []).append(text)
+            for block in page_blocks(page):
+                if block.open:
+                    held.setdefault(block.style, []).append(block.text)
             rows += [(host, path, _digest("\n".join(texts))) for path, texts in held.items()]
         columns = zip(*rows) if rows else ([], [], [])
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))], names=["host", "path", "content"])
@@ -144,15 +180,22 @@ def template_styles(pages: DataFrame) -> DataFrame:
     return low.groupBy("host").agg(F.collect_list("path").alias("paths"))
 
 
+def main_blocks(page: str, template: set[str]) -> list[str]:
+    """The texts of a page that matter, given the site's template styles.
+
+    A page with an article has its main text there. An article in a doubtful branch may be a mere
+    teaser, so it only rules out blocks that are as doubtful as itself.
+    """
+    found = page_blocks(page)
+    ruled_out = min((b.doubts for b in found if b.in_article), default=math.inf)
+    return [b.text for b in found if (b.in_article or b.doubts < ruled_out) and not (b.open and b.style in template)]
+
+
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high in blocks(batch.column(2)):
             part = batch.slice(low, high - low)
-            texts = []
-            for page, paths in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
-                found, template = page_blocks(page), set(paths or ())
-                stated = any(matters for *_, matters in found)  # a page with an article has its main text there
-                texts.append("\n".join([t for path, t, matters in found if matters or not stated and not any(path == p or path.startswith(p + ">") for p in template)]))
+            texts = ["\n".join(main_blocks(page, set(paths or ()))) for page, paths in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 

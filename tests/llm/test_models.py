@@ -75,3 +75,12 @@ def test_main_text(spark):
     rows = [(1, "http://a.b/1", article), (2, None, None)] + [(i, f"http://c.d/{i}", plain.format(i)) for i in range(3, 7)]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {1: "A &amp; b\nOnetwo three\nFour", 2: ""} | {i: f"Text {i}" for i in range(3, 7)}
+
+
+def test_names_alone_remove_no_main_text(spark):
+    wrapped = '<div class="page has-sidebar"><article><h2 id="related-work">Related work</h2><p id="cookies">Baking {0}</p><div class="ad">Buy</div></article><div class="sidebar">Links {0}</div></div>'
+    plain = '<div class="page has-sidebar">Skip to text<div class="post">Post {0}</div><div class="related"><article>Teaser {0}</article></div><div class="ad">Buy</div></div>'
+    rows = [(i, f"http://a.b/{i}", wrapped.format(i)) for i in range(3)] + [(i, f"http://c.d/{i}", plain.format(i)) for i in range(3, 6)]
+    rows.append((6, "http://e.f/", wrapped.format(6).replace('<div class="ad">Buy</div>', "")))
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Related work\nBaking {i}" for i in (0, 1, 2, 6)} | {i: f"Post {i}\nTeaser {i}" for i in range(3, 6)}
