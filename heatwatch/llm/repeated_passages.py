@@ -8,16 +8,18 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document wi
    keys of several texts matter; the bytes under such a key's windows form a segment.
 3. Equal segments are counted once. The suffixes of all segments under a key are sorted; an earlier
    document next to a suffix in that order, with at least 50 bytes in common, is a previous factor.
+   A phrase with different text around it each time gives its key more segments the more texts there
+   are. Beyond a bound, the key's windows are dealt out by their hashes instead, over all tasks.
 4. Each document drops what its windows with a previous factor cover. The first copy stays.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from heatwatch.llm.words import BASE, INVERSE, mixed, powers
 LEAST_BYTES, GRAM = 50, 16
 #: Texts whose keys tell which are very common. Those count as shared without being looked up.
 SAMPLE, COMMON_KEYS = 4000, 100_000
+#: Segment bytes that are sorted together. The windows of a key with more are dealt out.
+SORTED_BYTES = 1 << 20
+#: Bytes under all windows that hold one string with the smallest hash.
+SEGMENT_BYTES = 2 * LEAST_BYTES - GRAM
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -83,12 +89,13 @@ def _text_keys(texts: DataFrame, common: np.ndarray | None = None) -> DataFrame:
     return texts.select("print", "text").mapInArrow(run, "key long, print long")
 
 
-def common_keys(texts: DataFrame) -> np.ndarray:
-    """Keys that several different texts of a bounded sample have, sorted."""
-    rows = texts.count()
-    found = _text_keys(texts.sample(min(1.0, SAMPLE / max(rows, 1)), seed=1)).distinct().groupBy("key").count().where("count > 2")
+def common_keys(texts: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """Keys that several different texts of a bounded sample have, sorted, and those likely to have more than `SORTED_BYTES`."""
+    share = min(1.0, SAMPLE / max(texts.count(), 1))
+    found = _text_keys(texts.sample(share, seed=1)).distinct().groupBy("key").count().where("count > 2")
     top = found.orderBy(F.desc("count"), "key").limit(COMMON_KEYS).collect()
-    return np.sort(np.array([row.key for row in top], dtype=np.int64).view(np.uint64))
+    crowded = [row.key for row in top if row["count"] / share * SEGMENT_BYTES > SORTED_BYTES]
+    return np.sort(np.array([row.key for row in top], dtype=np.int64).view(np.uint64)), crowded
 
 
 def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,35 +179,84 @@ def earlier_factors(segments: list[bytes], docs: np.ndarray) -> list[np.ndarray]
     return np.split(first < owned, np.cumsum(sizes - LEAST_BYTES + 1)[:-1])
 
 
-#: Segment bytes that are sorted together; a key with more is sorted as a whole.
-SORTED_BYTES = 1 << 20
-
+def _earlier(most: int, crowded: list[int]):
+    """Of rows (key, segment, doc) in order of key: each segment's windows with an earlier match, as '01' text.
 
-def _earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (key, segment, doc) in order of key: each segment's windows with an earlier match, as '01' text."""
+    The text is empty where the key has more than `most` bytes or is in `crowded`: its windows aren't compared here.
+    """
+    known = np.sort(np.array(crowded, np.int64))
 
-    def flush(keys: list, segments: list, docs: list) -> pa.RecordBatch:
-        texts: list[str | None] = [None] * len(keys)
+    def compared(rows: pa.Table, keys: np.ndarray, large: np.ndarray) -> pa.RecordBatch:
+        texts = np.where(large, "", None).astype(object)
         # A key with one segment has no differing neighbours: whoever repeats it repeats all of it.
-        several = np.flatnonzero(np.isin(keys, [k for k, n in Counter(keys).items() if n > 1]))
+        same = keys[1:] == keys[:-1]
+        several = np.flatnonzero((np.r_[same, False] | np.r_[False, same]) & ~large)
         if len(several):
-            found = earlier_factors([segments[i] for i in several], np.array(docs, np.int64)[several])
-            for i, marks in zip(several.tolist(), found):
+            part = rows.take(pa.array(several))
+            for i, marks in zip(several.tolist(), earlier_factors(part.column(1).to_pylist(), part.column(2).to_numpy())):
                 if marks.any():
                     texts[i] = (marks + np.uint8(48)).tobytes().decode()
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(segments, pa.binary()), pa.array(docs, pa.int64()), pa.array(texts, pa.string())], names=["key", "segment", "first", "earlier"])
+        columns = [c.combine_chunks() for c in rows.columns]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names=["key", "segment", "first", "earlier"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        size, too_large = 0, None  # the last key, if it is known to have too many bytes
+
+        def flush(last: bool) -> Iterator[pa.RecordBatch]:
+            """Hands on all keys that are complete or too large, and holds the rest."""
+            nonlocal held, size, too_large
+            rows = pa.Table.from_batches(held)
+            keys = rows.column(0).to_numpy()
+            at = np.r_[0, np.cumsum(pc.binary_length(rows.column(1)).to_numpy().astype(np.int64))]
+            new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            ends = np.r_[new[1:], len(keys)]
+            large = (at[ends] - at[new] > most) | (keys[new] == too_large if too_large is not None else False) | _among(keys[new], known)
+            too_large = keys[-1] if large[-1] else None
+            groups = len(new) if last or large[-1] else len(new) - 1
+            low = 0
+            while low < groups:  # as many keys as fit, or one
+                high = min(groups, max(low + 1, int(np.searchsorted(at[ends], at[new[low]] + most, side="right"))))
+                here = slice(new[low], ends[high - 1])
+                yield compared(rows.slice(here.start, here.stop - here.start), keys[here], np.repeat(large[low:high], (ends - new)[low:high]))
+                low = high
+            rest = rows.slice(ends[groups - 1] if groups else 0)
+            held, size = rest.to_batches(), int(at[-1] - at[len(keys) - len(rest)])
+
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                size += pc.sum(pc.binary_length(batch.column(1))).as_py()
+                if size > most:
+                    yield from flush(last=False)
+        if held:
+            yield from flush(last=True)
 
-    held: tuple[list, list, list] = ([], [], [])
-    size = 0
+    return run
+
+
+def _as_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (name, first, windows, at): the windows in the list `at` as '01' text."""
     for batch in batches:
-        for key, segment, doc in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > SORTED_BYTES and key != held[0][-1]:
-                yield flush(*held)
-                held, size = ([], [], []), 0
-            for column, value in zip(held, (key, segment, doc)):
-                column.append(value)
-            size += len(segment)
-    yield flush(*held)
+        texts = []
+        for windows, at in zip(*(batch.column(i).to_pylist() for i in (2, 3))):
+            marks = np.full(windows, 48, np.uint8)
+            marks[at] = 49
+            texts.append(marks.tobytes().decode())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["name", "first", "earlier"])
+
+
+def dealt_factors(crowd: DataFrame) -> DataFrame:
+    """(name, first, earlier) of those rows (name, first, key, segment) with windows that an earlier document has too.
+
+    Equal windows meet by hash, wherever their segments are, and each keeps its smallest document only.
+    """
+    count = F.octet_length("segment") - (LEAST_BYTES - 1)
+    windows = crowd.select("name", "first", "key", "segment", count.alias("windows"), F.explode(F.sequence(F.lit(0), count - 1)).alias("at"))
+    windows = windows.select("name", "first", "key", "windows", "at", F.xxhash64(F.expr(f"substring(segment, at + 1, {LEAST_BYTES})")).alias("window"))
+    lowest = windows.groupBy("key", "window").agg(F.min("first").alias("lowest"), F.max("first").alias("highest")).where("lowest < highest")
+    found = windows.join(lowest.drop("highest"), ["key", "window"]).where("first > lowest")
+    return found.groupBy("name", "first", "windows").agg(F.collect_list("at").alias("at")).mapInArrow(_as_marks, "name long, first long, earlier string")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +292,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signs = stored(texts.select("doc", "print").distinct(), "text-prints")
     firsts = signs.groupBy("print").agg(F.min("doc").alias("doc"))
 
-    common = common_keys(texts)
+    common, crowded = common_keys(texts)
     keys = _text_keys(texts, common).repartition("key").sortWithinPartitions("key", "print")
     shared = keys.mapInArrow(_shared_only, "key long, print long").groupBy("print").agg(F.collect_set("key").alias("keys"))
     wanted = firsts.join(shared, "print", "left")
@@ -246,10 +302,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     release_shuffles(docs.sparkSession)
 
     distinct = segments.groupBy("key", "segment").agg(F.min("doc").alias("doc"))
-    factors = distinct.repartition("key").sortWithinPartitions("key").mapInArrow(_earlier, "key long, segment binary, first long, earlier string")
+    spread = [F.when(F.col("key").isin(crowded), F.xxhash64("segment"))] if crowded else []
+    factors = distinct.repartition("key", *spread).sortWithinPartitions("key").mapInArrow(_earlier(SORTED_BYTES, crowded), "key long, segment binary, first long, earlier string")
     name = F.xxhash64("key", "segment").alias("name")
-    factors = stored(factors.select(name, "first", "earlier"), "factors")
+    left = [F.when(F.col("earlier") == "", F.col(c)).alias(c) for c in ("key", "segment")]
+    factors = stored(factors.select(name, "first", "earlier", *left), "factors")
     release_shuffles(docs.sparkSession)
+    crowd = factors.where("earlier = ''").select("name", "first", "key", "segment")
+    factors = factors.select("name", "first", F.expr("nullif(earlier, '')").alias("earlier"))
+    if not crowd.isEmpty():
+        factors = factors.unionAll(stored(dealt_factors(crowd), "dealt-factors"))
+        release_shuffles(docs.sparkSession)
     places = segments.select("doc", "print", "start", F.octet_length("segment").alias("size"), name).join(factors, "name")
     places = places.where("doc > first or earlier is not null")
     # Where the document is the segment's first, only the marked windows have an earlier match.

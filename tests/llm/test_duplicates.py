@@ -2,6 +2,10 @@
 
 import random
 
+import pyarrow as pa
+import pytest
+
+from heatwatch.llm import repeated_passages
 from heatwatch.llm.jaccard_join import similar_groups
 from heatwatch.llm.repeated_passages import text_without_repeats, without_repeats
 
@@ -47,7 +51,10 @@ def test_groups_match_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == brute_groups(texts)
 
 
-def test_removal_matches_brute_force(spark):
+@pytest.mark.parametrize("sorted_bytes, sample", [(repeated_passages.SORTED_BYTES, 4000), (600, 4000), (600, 1)])
+def test_removal_matches_brute_force(spark, monkeypatch, sorted_bytes, sample):
+    monkeypatch.setattr(repeated_passages, "SORTED_BYTES", sorted_bytes)
+    monkeypatch.setattr(repeated_passages, "SAMPLE", sample)
     texts = made_up_texts() + ["é" * 40, "x" + "é" * 40]
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)] + [(None, texts[10], "x", "y")], SCHEMA)
     found = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs).collect()}
@@ -62,6 +69,16 @@ def test_removal_matches_brute_force(spark):
     assert text_without_repeats(docs).columns == docs.columns
 
 
+def test_sorts_stay_small_however_many_segments_a_key_has(monkeypatch):
+    sizes, sort = [], repeated_passages.earlier_factors
+    monkeypatch.setattr(repeated_passages, "earlier_factors", lambda segments, docs: sizes.append(sum(map(len, segments))) or sort(segments, docs))
+    keys = [1] * 3 + [2] * 500 + [3] * 3
+    rows = pa.record_batch([pa.array(keys), pa.array([b"%084d" % i for i in range(506)]), pa.array(range(506))], names=["key", "segment", "doc"])
+    found = pa.Table.from_batches(repeated_passages._earlier(1000, [])(rows.slice(i, 50) for i in range(0, 506, 50)))
+    assert found["key"].to_pylist() == keys and max(sizes) <= 1000
+    assert [text == "" for text in found["earlier"].to_pylist()] == [key == 2 for key in keys]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_groups(empty).count() == without_repeats(empty).count() == 0
