@@ -27,7 +27,20 @@ IDENTIFIERS = {
     "agpl": "agpl", "apache": "apache", "bsd": "bsd", "cc-by-nc": "cc-by-nc", "cc-by-nd": "cc-by-nd", "cc-by-sa": "cc-by-sa", "cc-by": "cc-by",
     "cc0": "cc0", "epl": "epl", "gpl": "gpl", "isc": "isc", "lgpl": "lgpl", "mit": "mit", "mpl": "mpl", "unlicense": "public-domain",
 }
-TAG = "spdx license identifier"
+#: Words that a license expression may follow, and how they are written before one.
+TAGS = {"spdx license identifier", "license", "licence", "licensed under"}
+TAGGED = re.compile(r"""\b(?:(?P<field>(?<!-)licen[sc]e["']?[ \t]*[:=])|licensed[ \t]+under(?:[ \t]+(?:the|an?)\b)?)[ \t"'\[{]*""", re.IGNORECASE)
+#: An identifier of a known license, and not merely a word that begins like one.
+KNOWN = rf"(?:{'|'.join(sorted(IDENTIFIERS, key=len, reverse=True))})(?:v?\d|(?![a-z]))[\w.+:-]*"
+
+
+def _expression(identifier: str) -> re.Pattern:
+    """An expression that starts with a known license and goes on while `identifier` follows an operator."""
+    return re.compile(rf"[( \t]*{KNOWN}[) \t]*(?:\b(?:or|and|with)\b[( \t]*(?:{identifier})[) \t]*)*", re.IGNORECASE)
+
+
+#: In a field, any identifier may follow; in a sentence, "and" may lead on to other words.
+IN_FIELD, IN_SENTENCE = _expression(r"[a-z0-9][\w.+:-]*"), _expression(rf"{KNOWN}|[\w.-]+-exception[\w.-]*")
 
 #: How freely a text under each license may be reused.
 FREEDOM = {
@@ -109,8 +122,16 @@ def _automaton(phrases: Iterable[str]) -> ahocorasick.Automaton:
 
 
 def tagged_expressions(text: str) -> list[str]:
-    """What follows each identifier tag on its line."""
-    return re.findall(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]*?)[ \t]*(?:\*/|-->)?[ \t]*$", text, re.MULTILINE)
+    """The license expression after each identifier tag, on its line.
+
+    What follows an SPDX tag is one as a whole. After the others, it has to start with a known license.
+    """
+    out = re.findall(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]*?)[ \t]*(?:\*/|-->)?[ \t]*$", text, re.MULTILINE)
+    for tag in TAGGED.finditer(text):
+        found = (IN_FIELD if tag["field"] else IN_SENTENCE).match(text, tag.end())
+        if found:
+            out.append(found[0].strip().rstrip(".:"))
+    return out
 
 
 def scan(text: str, automaton: ahocorasick.Automaton) -> tuple:
@@ -122,7 +143,7 @@ def scan(text: str, automaton: ahocorasick.Automaton) -> tuple:
         if phrase in PHRASES:
             places.append(line.count(" ", 0, end - len(phrase)) - 1)
             base.add(PHRASES[phrase])
-        if phrase == TAG:
+        if phrase in TAGS:
             tagged = True
         else:
             labels.add(label := PHRASES.get(phrase) or NOTICES[phrase])
@@ -144,7 +165,7 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
 
     def start() -> Worker:
-        automaton = _automaton([*PHRASES, *NOTICES, TAG])
+        automaton = _automaton([*PHRASES, *NOTICES, *TAGS])
 
         def work(texts: pa.Array) -> list[pa.Array]:
             rows = [scan(text, automaton) for text in texts.to_pylist()]

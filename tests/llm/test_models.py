@@ -69,6 +69,12 @@ def test_licenses(spark):
     assert evaluate("MIT AND (GPL-2.0 OR Apache-2.0)") == ({"mit", "gpl", "apache"}, 0.9) and evaluate("MIT OR") is None
 
 
+def test_license_expressions_after_other_tags(spark):
+    texts = ["License: MIT OR Apache-2.0", 'license = "GPL-2.0-only"', '"license": "(MIT AND MPL-2.0)",', "Licensed under Apache-2.0.", "License: mitigated. Licensed under protest", "Licensed under MIT and free", "/* SPDX-License-Identifier: MIT */"]
+    found = license_scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in found] == [("apache,mit", 0.9), ("gpl", 0.3), ("mit,mpl", 0.6), ("apache", 0.9), ("", 0.0), ("mit", 0.9), ("mit", 0.9)]
+
+
 def test_main_text(spark):
     article = "<body><nav><ul><li>Menu</ul></nav><article><h1>A &amp;amp; b</h1><p>One<b>two</b>\n three<p>Four</article><footer>F</footer>"
     plain = "<body><div class=x>Same on all</div><div class=y>Text {}</div>"
