@@ -20,14 +20,17 @@ def read_message_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_LOG_SCHEMA).parquet(path)
 
 
-def read_message_stream(spark: SparkSession, path: str,
+def read_message_stream(spark: SparkSession, path: str | DataFrame,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed message log with the schema given up front.
 
     ``path`` may be a folder that files are added to, or a single Parquet
     file; a single file is streamed by watching its folder with a filter on
-    its name.
+    its name.  A stream that has the message-log layout already, such as a
+    topic's, is taken as it is.
     """
+    if isinstance(path, DataFrame):
+        return path.select(*MESSAGE_LOG_SCHEMA.names)
     reader = spark.readStream.schema(MESSAGE_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -96,7 +96,7 @@ def _persisted(df: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ relay
 
-def relay_stream(spark: SparkSession, raw_path: str, folders: StreamFolders,
+def relay_stream(spark: SparkSession, raw_path: str | DataFrame, folders: StreamFolders,
                  available_now: bool = True, **kw) -> None:
     """Forward readable raw payloads, re-serialised, to ``forwarded``; set
     unreadable records aside in ``rejects``."""
@@ -117,7 +117,7 @@ def relay_stream(spark: SparkSession, raw_path: str, folders: StreamFolders,
 
 # ------------------------------------------------------------- enrichment
 
-def enrich_stream(spark: SparkSession, raw_path: str, folders: StreamFolders,
+def enrich_stream(spark: SparkSession, raw_path: str | DataFrame, folders: StreamFolders,
                   available_now: bool = True, keyed: bool = False, **kw) -> None:
     """Raw readings in, enriched JSON messages out (``enriched``), invalid
     records to ``rejects`` with their reason.
@@ -154,7 +154,7 @@ def enrich_stream(spark: SparkSession, raw_path: str, folders: StreamFolders,
 
 # ---------------------------------------------------------------- decoding
 
-def decode_stream(spark: SparkSession, log_path: str, folders: StreamFolders,
+def decode_stream(spark: SparkSession, log_path: str | DataFrame, folders: StreamFolders,
                   enriched_log: bool = False, available_now: bool = True, **kw) -> None:
     """Decode each record of a log once into ``decoded``.
 
@@ -214,7 +214,7 @@ def load_handler(folders: StreamFolders, base_top_id: int,
     return handle
 
 
-def load_stream(spark: SparkSession, enriched_path: str, existing_facts: DataFrame | None,
+def load_stream(spark: SparkSession, enriched_path: str | DataFrame, existing_facts: DataFrame | None,
                 folders: StreamFolders, available_now: bool = True, **kw) -> None:
     """Enriched messages in, fact rows appended to ``facts``, bad records to ``rejects``.
 
@@ -227,7 +227,7 @@ def load_stream(spark: SparkSession, enriched_path: str, existing_facts: DataFra
                 folders, handle, available_now, **kw)
 
 
-def ingest_stream(spark: SparkSession, raw_path: str, existing_facts: DataFrame | None,
+def ingest_stream(spark: SparkSession, raw_path: str | DataFrame, existing_facts: DataFrame | None,
                   folders: StreamFolders, available_now: bool = True, **kw) -> None:
     """Raw readings straight to fact rows: decode, enrich, number and append,
     skipping the enriched topic."""

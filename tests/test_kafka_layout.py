@@ -10,6 +10,7 @@ from heatwatch.operators import ingest
 from heatwatch.schemas import MESSAGE_LOG_SCHEMA
 from heatwatch.sources.kafka import as_message_log, as_topic_records
 from heatwatch.sources.messages import distinct_records
+from heatwatch.streaming.jobs import StreamFolders, relay_stream
 
 
 def test_topic_rows_decode_like_landed_logs(spark):
@@ -27,3 +28,13 @@ def test_topic_rows_decode_like_landed_logs(spark):
     encoded = ingest.encode_readings(distinct_records(log)).withColumn("key", F.lit("F"))
     out = as_topic_records(encoded).collect()
     assert out[0].key == b"F" and b'"warning_level":2' in out[0].value
+
+
+def test_jobs_read_a_stream_of_topic_records(spark, scratch):
+    # made-up records in the layout of a topic
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    rows = [(0, i, dt.datetime(2024, 11, 15, 12, i), b"not a reading") for i in range(3)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/topic")
+    folders = StreamFolders(f"{scratch}/job")
+    relay_stream(spark, as_message_log(spark.readStream.schema(schema).parquet(f"{scratch}/topic")), folders)
+    assert spark.read.parquet(folders.path("rejects")).count() == 3
