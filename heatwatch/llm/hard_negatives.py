@@ -24,11 +24,11 @@ from heatwatch.llm.components import stored
 #: A component x becomes floor(SCALE * x), so that scores are whole numbers.
 SCALE = 256
 #: Codewords of each half, and the rows (chosen by a hash of their id) from which they are learnt.
-CODEWORDS, CODEBOOK_ROWS = 16, 20_000
+CODEWORDS, CODEBOOK_ROWS = 8, 20_000
 #: Most rows, and most anchors, in a block; small tables have smaller blocks, for the sake of more tasks.
-BLOCK, SMALL_BLOCK = 65_536, 2_048
+BLOCK, SMALL_BLOCK = 65_536, 8_192
 #: Rows that a search scores at once.
-STEP = 512
+STEP = 2_048
 
 
 def codebook(points: np.ndarray, size: int = CODEWORDS, rounds: int = 10) -> np.ndarray:
@@ -66,6 +66,7 @@ class Cells:
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
         self.starts = np.searchsorted(cell[order], np.arange(len(books[0]) * len(books[1]) + 1)).tolist()
         self.longest = np.sqrt((vectors**2).sum(axis=1).max(initial=0))
+        self.short = self.vectors.astype(np.float32)
 
     def visit(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """Rows and their scores in steps, each with the best score that any later row can have."""
@@ -73,7 +74,10 @@ class Cells:
         best = [book @ part + np.sqrt(part @ part) * radius for part, book, radius in zip(parts, self.books, self.radii)]
         orders = [np.argsort(-b) for b in best]
         (first, second), (codes, others) = [b[o].tolist() for b, o in zip(best, orders)], [o.tolist() for o in orders]
-        slack = 1e-6 * (1 + self.longest * np.sqrt(query @ query))  # for rounding in the bounds
+        most = self.longest * np.sqrt(query @ query)
+        slack = 1e-6 * (1 + most)  # for rounding in the bounds
+        # Whole numbers below 2**24 are exact in 32 bits, which takes half the time.
+        vectors, query = (self.short, query.astype(np.float32)) if most < 1 << 24 else (self.vectors, query)
         heap, spans, rows = [(-first[0] - second[0], 0, 0)], [], 0
         while heap:
             _, i, j = heappop(heap)
@@ -88,7 +92,7 @@ class Cells:
                 rows += high - low
             if spans and (rows >= STEP or not heap):
                 at = np.concatenate(spans)
-                yield at, self.vectors[at] @ query, slack - heap[0][0] if heap else -np.inf
+                yield at, vectors[at] @ query, slack - heap[0][0] if heap else -np.inf
                 spans, rows = [], 0
 
     def best(self, at: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +106,8 @@ class Cells:
         """The best rows of the anchor's label, itself left out."""
         top, values = np.empty(0, int), np.empty(0)
         for at, scores, rest in self.visit(query):
-            fits = (self.labels[at] == label) & (self.ids[at] != anchor)
+            fits = scores >= (values.min() if len(top) == n else -np.inf)
+            fits &= (self.labels[at] == label) & (self.ids[at] != anchor)
             top, values = self.best(np.append(top, at[fits]), np.append(values, scores[fits]), n)
             if len(top) == n and values.min() > rest:
                 break
@@ -111,9 +116,11 @@ class Cells:
     def negatives(self, label: int, query: np.ndarray, windows: list[tuple[float, float]], n: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each window of scores, the best rows in it that have another label."""
         found = [(np.empty(0, int), np.empty(0))] * len(windows)
+        least, most = min(low for low, _ in windows), max(high for _, high in windows)
         for at, scores, rest in self.visit(query):
-            other = self.labels[at] != label
-            at, scores, certain = at[other], scores[other], True
+            fits = np.flatnonzero((scores >= least) & (scores <= most))
+            fits = fits[self.labels[at[fits]] != label]
+            at, scores, certain = at[fits], scores[fits], True
             for i, (low, high) in enumerate(windows):
                 fits = (scores >= low) & (scores <= high)
                 top, values = found[i] = self.best(np.append(found[i][0], at[fits]), np.append(found[i][1], scores[fits]), n)
