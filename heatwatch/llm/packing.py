@@ -7,8 +7,8 @@ tree over the room left finds that window.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from heatwatch.llm.blocks import blocks, free_name, quoted
-from heatwatch.llm.vocabulary import Recent
+from heatwatch.llm.vocabulary import byte_symbols
 
 #: Tokens of a sequence, and the id that ends each document.
 WINDOW, END_ID = 2048, 1
@@ -30,49 +31,30 @@ WINDOW, END_ID = 2048, 1
 BUFFER_TOKENS = 1 << 22
 #: A window is full enough when at most one token in so many is missing.
 SPARE = 256
-#: Chunks of text whose ids a process remembers.
-REMEMBERED = 1_000_000
 
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+#: How byte-level vocabularies split texts into words, which never share a token.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-class ChunkEncoder:
-    """Token ids of texts as little-endian 32-bit numbers, remembering the chunks it has met.
 
-    A chunk ends before each space between two characters that are not white space. Tokens of byte-level
-    vocabularies never reach across such a place, so the chunks' ids in a row are the text's.
-    """
-
-    _places = re.compile(r"(?<=\S)(?= \S)")
-    _unclear = re.compile(r"\s | \s|\0")
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.chunks = Recent(REMEMBERED, self._encode)
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if any(special in text for special in self.special):
-            return self._encode(text)
-        self.chunks.tidy()
-        parts = self._places.split(text) if self._unclear.search(text) else text.replace(" ", "\0 ").split("\0")
-        return b"".join(map(self.chunks.__getitem__, parts))
+def byte_level(path: str) -> dict:
+    """The tokens of a byte-level tokenizer file as bytes, with their ids, and its special tokens.
 
-
-_encoders: dict[str, ChunkEncoder] = {}
-
-
-def encoder(path: str) -> ChunkEncoder:
-    """The process's encoder for a tokenizer file, so that later tasks find the chunks of earlier ones."""
-    if path not in _encoders:
-        _encoders.clear()
-        _encoders[path] = ChunkEncoder(path)
-    return _encoders[path]
+    Merging by the ids of the merged tokens gives what the file's own merges give, as long as those are in
+    the order of the ids and lead to every token. Other files are refused.
+    """
+    told = json.loads(Path(path).read_text(encoding="utf-8"))
+    before, vocabulary = told["pre_tokenizer"], told["model"]["vocab"]
+    special = {token["content"]: token["id"] for token in told["added_tokens"]}
+    value = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    ranks = {bytes(map(value.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in told["model"]["merges"]]
+    model = Tokenizer.from_file(path).model
+    plain = before["type"] == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and told["normalizer"] is None
+    if not plain or merged != sorted(merged) or any(len(model.tokenize(token)) != 1 for token in vocabulary if token not in special):
+        raise ValueError(f"{path} is not a byte-level BPE vocabulary in the order of its merges")
+    return {"mergeable_ranks": ranks, "special_tokens": special}
 
 
 class OpenWindows:
@@ -198,12 +180,12 @@ def packed_sequences(
     runs again gives the same sequences. A null or empty text has only its end. Rows that repeat are
     documents of their own, null ids stay null and other columns are ignored. No rows give no sequences.
     """
-    path = str(tokenizer)
+    path, vocabulary = str(tokenizer), byte_level(str(tokenizer))
     schema = T.StructType([docs.schema[id_col], *T._parse_datatype_string(PIECES).fields])
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = Encoding(path, pat_str=WORDS, **vocabulary).encode_to_numpy
         first = TaskContext.get().partitionId() << 40
 
         def documents() -> Iterator[tuple]:
@@ -211,7 +193,7 @@ def packed_sequences(
                 for low, high in blocks(batch.column(1)):
                     part = batch.slice(low, high - low)
                     for doc, text in zip(part.column(0), part.column(1).to_pylist()):
-                        ids = encode(text) + end
+                        ids = encode(text, allowed_special="all").astype("<u4").tobytes() + end
                         yield (doc.as_py(), len(ids) // 4), ids
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
