@@ -167,8 +167,9 @@ def relay(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def relay_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``relay`` over records already carrying ``_value`` (``with_parsed``)."""
+    location = P.field(F.col("_value"), "location")
     forwarded = parsed.where(F.col("_value").isNotNull()).select(
-        "source_partition", "source_offset", "received_at",
+        "source_partition", "source_offset", "received_at", P.as_text(location).alias("key"),
         P.bare_nonfinite(F.to_json(P.writable_value(F.col("_value"), F.col("payload"))), F.col("payload")).alias("payload"))
     rejected = parsed.where(F.col("_value").isNull()).select(
         "source_partition", "source_offset", "received_at", "payload",

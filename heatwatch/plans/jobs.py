@@ -29,6 +29,7 @@ from heatwatch.sources.warehouse import (
     ENRICHED_LOG, FACT_TABLE, RAW_LOG, open_warehouse, scan_facts, table_path,
 )
 from heatwatch.streaming import jobs as streams
+from heatwatch.streaming.feed import LiveFeed
 
 # Default report parameters.
 REPORT_DAY = "2025-07-15"
@@ -257,6 +258,20 @@ def stream_ingest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.fact_table(spark, existing, folders)
 
 
+def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run relay, enrichment and load side by side until the whole raw log has passed
+    them; returns the fact table then."""
+    spark = _session(spark)
+    feed = LiveFeed(spark, table_path(data_dir, RAW_LOG), scan_facts(spark, table_path(data_dir, FACT_TABLE)),
+                    new_work_dir(spark, "live_feed"), trigger_seconds=1)
+    feed.start()
+    try:
+        feed.drain()
+    finally:
+        feed.stop()
+    return feed.fact_table()
+
+
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live table of each location name's latest reading, fed by the fact table."""
     folders = _folders(spark, "live_conditions")

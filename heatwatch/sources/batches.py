@@ -9,6 +9,8 @@ which Spark prunes to the matching folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,3 +72,40 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None,
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
     return df
+
+
+# Batches after which a growing table is summed up anew.
+SNAPSHOT_EVERY = 10
+
+
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None) -> DataFrame | None:
+    """What the batches of a folder table (below ``before`` if given) amount to: the latest snapshot
+    and the batches after it; None when nothing has been written yet."""
+    schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    snapshot, folder = -1, spark._jvm.org.apache.hadoop.fs.Path(_snapshots(path), BATCH_COLUMN + "=*")
+    for status in folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []:
+        told = int(status.getPath().getName().partition("=")[2])
+        if before is None or told < before:
+            snapshot = max(snapshot, told)
+    changes = read_batches(spark, path, before, schema)
+    if snapshot < 0:
+        return changes
+    summed = read_batches(spark, _snapshots(path), schema=schema).where(F.col(BATCH_COLUMN) == snapshot)
+    return summed if changes is None else summed.unionByName(changes.where(F.col(BATCH_COLUMN) > snapshot))
+
+
+def sum_up(spark: SparkSession, path: str, batch_id: int, schema: T.StructType | str,
+           merge: Callable[[DataFrame], DataFrame], every: int = SNAPSHOT_EVERY) -> None:
+    """After each ``every`` batches, store what ``merge`` makes of all batches so far as a snapshot.
+
+    Readers then skip the batches that it covers.  A snapshot appears as a whole or not at all, so after a
+    stop meanwhile they go on from the one before.
+    """
+    if (batch_id + 1) % every == 0:
+        current = read_current(spark, path, schema, before=batch_id + 1)
+        if current is not None:
+            write_batch(merge(current).drop(BATCH_COLUMN), _snapshots(path), batch_id)

@@ -6,7 +6,7 @@ as ``foreachBatch`` micro-batches that write replay-safe batch partitions
 
 * collapses redelivered copies within the batch,
 * drops records whose position an earlier batch already handled (an
-  anti-join on the position ledger, pruned to the batch's offset range), and
+  anti-join on the ledger of handled offset ranges), and
 * writes every output of batch ``n`` with dynamic partition overwrite, so a
   replayed batch rewrites the same rows instead of adding them.
 
@@ -28,22 +28,27 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from heatwatch.operators import ingest
 from heatwatch.operators.conditions import whole_percent
 from heatwatch.operators.ids import highest_id
-from heatwatch.operators.load import FACT_CLUSTERING, LOADED_FACT_SCHEMA, not_yet_seen, numbered_facts
+from heatwatch.operators.load import FACT_CLUSTERING, LOADED_FACT_SCHEMA, numbered_facts
 from heatwatch.operators.rollups import bucket_means, grain_of
 from heatwatch.operators.star import drop_incomplete, star_join
-from heatwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, MESSAGE_KEY, METRICS
+from heatwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS, METRICS
 from heatwatch.session import is_single_file
 from heatwatch.sources import batches
+from heatwatch.sources.ledger import LEDGER_SCHEMA, handled_ranges, merged_ranges, not_handled
 from heatwatch.sources.messages import distinct_records, read_message_stream
+from heatwatch.sources.topics import FolderTopic, KafkaTopic
 from heatwatch.sources.warehouse import Warehouse
 
 # The dashboard refreshed every 300 seconds; live tables refresh at least as often.
 DEFAULT_TRIGGER_SECONDS = 300
 
+Topic = FolderTopic | KafkaTopic
+
 POSITIONS = "positions"
 REJECTS = "rejects"
 
@@ -81,13 +86,14 @@ def run_batches(stream: DataFrame, folders: StreamFolders,
 
 def fresh_records(batch: DataFrame, folders: StreamFolders, batch_id: int) -> DataFrame:
     """Distinct records of a micro-batch that no earlier batch handled."""
-    seen = batches.read_batches(batch.sparkSession, folders.path(POSITIONS), before=batch_id)
-    records = distinct_records(batch)
-    return not_yet_seen(records, seen)
+    handled = batches.read_current(batch.sparkSession, folders.path(POSITIONS), LEDGER_SCHEMA, before=batch_id)
+    return not_handled(distinct_records(batch), handled)
 
 
 def _record_positions(records: DataFrame, folders: StreamFolders, batch_id: int) -> None:
-    batches.write_batch(records.select(*MESSAGE_KEY), folders.path(POSITIONS), batch_id)
+    path = folders.path(POSITIONS)
+    batches.write_batch(handled_ranges(records), path, batch_id)
+    batches.sum_up(records.sparkSession, path, batch_id, LEDGER_SCHEMA, merged_ranges)
 
 
 def _persisted(df: DataFrame) -> DataFrame:
@@ -97,30 +103,34 @@ def _persisted(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ relay
 
 def relay_stream(spark: SparkSession, raw_path: str | DataFrame, folders: StreamFolders,
-                 available_now: bool = True, **kw) -> None:
-    """Forward readable raw payloads, re-serialised, to ``forwarded``; set
-    unreadable records aside in ``rejects``."""
+                 available_now: bool = True, into: Topic | None = None, **kw) -> StreamingQuery:
+    """Forward readable raw payloads, re-serialised, to the topic ``into`` (keyed by
+    location) or else to ``forwarded``; set unreadable records aside in ``rejects``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = _persisted(fresh_records(batch, folders, batch_id))
         parsed = _persisted(ingest.with_parsed(records))
         forwarded, rejected = ingest.relay_parsed(parsed)
-        batches.write_batch(forwarded, folders.path("forwarded"), batch_id)
+        if into is None:
+            batches.write_batch(forwarded, folders.path("forwarded"), batch_id)
+        else:
+            into.publish(forwarded, batch_id)
         batches.write_batch(rejected, folders.path(REJECTS), batch_id)
         _record_positions(records, folders, batch_id)
         parsed.unpersist()
         records.unpersist()
 
-    run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
-                folders, handle, available_now, **kw)
+    return run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
+                       folders, handle, available_now, **kw)
 
 
 # ------------------------------------------------------------- enrichment
 
 def enrich_stream(spark: SparkSession, raw_path: str | DataFrame, folders: StreamFolders,
-                  available_now: bool = True, keyed: bool = False, **kw) -> None:
-    """Raw readings in, enriched JSON messages out (``enriched``), invalid
-    records to ``rejects`` with their reason.
+                  available_now: bool = True, keyed: bool = False, into: Topic | None = None,
+                  **kw) -> StreamingQuery:
+    """Raw readings in, enriched JSON messages out (to the topic ``into`` or else to
+    ``enriched``), invalid records to ``rejects`` with their reason.
 
     With ``keyed`` the output is clustered by ``key`` (the location text) and
     sorted by arrival within each key: reading a batch's part files in name
@@ -135,7 +145,9 @@ def enrich_stream(spark: SparkSession, raw_path: str | DataFrame, folders: Strea
             "source_partition", "source_offset", "received_at",
             F.col("location").alias("key"),
             ingest.enriched_message_text(enriched).alias("payload"))
-        if keyed:
+        if into is not None:
+            into.publish(out, batch_id)
+        elif keyed:
             # Range-partitioned on key then arrival: part files hold consecutive key
             # ranges in order, and a key with most of the batch is split into
             # consecutive arrival ranges instead of landing in one task.
@@ -148,14 +160,14 @@ def enrich_stream(spark: SparkSession, raw_path: str | DataFrame, folders: Strea
         classified.unpersist()
         records.unpersist()
 
-    run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
-                folders, handle, available_now, **kw)
+    return run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
+                       folders, handle, available_now, **kw)
 
 
 # ---------------------------------------------------------------- decoding
 
 def decode_stream(spark: SparkSession, log_path: str | DataFrame, folders: StreamFolders,
-                  enriched_log: bool = False, available_now: bool = True, **kw) -> None:
+                  enriched_log: bool = False, available_now: bool = True, **kw) -> StreamingQuery:
     """Decode each record of a log once into ``decoded``.
 
     Raw logs give every record with a ``valid`` flag; enriched logs give the
@@ -174,8 +186,8 @@ def decode_stream(spark: SparkSession, log_path: str | DataFrame, folders: Strea
         _record_positions(records, folders, batch_id)
         records.unpersist()
 
-    run_batches(read_message_stream(spark, log_path, kw.pop("max_files_per_trigger", None)),
-                folders, handle, available_now, **kw)
+    return run_batches(read_message_stream(spark, log_path, kw.pop("max_files_per_trigger", None)),
+                       folders, handle, available_now, **kw)
 
 
 # ----------------------------------------------------------------- loading
@@ -215,7 +227,7 @@ def load_handler(folders: StreamFolders, base_top_id: int,
 
 
 def load_stream(spark: SparkSession, enriched_path: str | DataFrame, existing_facts: DataFrame | None,
-                folders: StreamFolders, available_now: bool = True, **kw) -> None:
+                folders: StreamFolders, available_now: bool = True, **kw) -> StreamingQuery:
     """Enriched messages in, fact rows appended to ``facts``, bad records to ``rejects``.
 
     New ids continue after the highest id of ``existing_facts`` and of earlier
@@ -223,20 +235,20 @@ def load_stream(spark: SparkSession, enriched_path: str | DataFrame, existing_fa
     """
     handle = load_handler(folders, highest_id(existing_facts), ingest.classify_enriched,
                            ingest.classified_fact_rows, ingest.rejected_records)
-    run_batches(read_message_stream(spark, enriched_path, kw.pop("max_files_per_trigger", None)),
-                folders, handle, available_now, **kw)
+    return run_batches(read_message_stream(spark, enriched_path, kw.pop("max_files_per_trigger", None)),
+                       folders, handle, available_now, **kw)
 
 
 def ingest_stream(spark: SparkSession, raw_path: str | DataFrame, existing_facts: DataFrame | None,
-                  folders: StreamFolders, available_now: bool = True, **kw) -> None:
+                  folders: StreamFolders, available_now: bool = True, **kw) -> StreamingQuery:
     """Raw readings straight to fact rows: decode, enrich, number and append,
     skipping the enriched topic."""
     handle = load_handler(
         folders, highest_id(existing_facts), ingest.classify_raw,
         lambda classified: ingest.loadable_readings(None, classified),
         lambda classified: ingest.raw_load_rejects(None, classified))
-    run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
-                folders, handle, available_now, **kw)
+    return run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
+                       folders, handle, available_now, **kw)
 
 
 def appended_facts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -273,25 +285,31 @@ def joined_stream(facts: DataFrame, wh: Warehouse) -> DataFrame:
     return star_join(replace(wh, facts=facts))
 
 
-def _changes_sink(folders: StreamFolders, name: str):
+def _changes_sink(folders: StreamFolders, name: str, keys: list[str], schema: T.StructType):
+    path = folders.path(name)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(batch, folders.path(name), batch_id)
+        batches.write_batch(batch, path, batch_id)
+        batches.sum_up(batch.sparkSession, path, batch_id, schema, lambda changes: _latest(changes, keys, schema))
     return handle
 
 
-def _run_update(aggregated: DataFrame, folders: StreamFolders, name: str,
-                available_now: bool, trigger_seconds: int) -> None:
+def _run_update(aggregated: DataFrame, folders: StreamFolders, name: str, keys: list[str],
+                schema: T.StructType, available_now: bool, trigger_seconds: int) -> None:
     writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(_changes_sink(folders, name))
+              .foreachBatch(_changes_sink(folders, name, keys, schema))
               .option("checkpointLocation", folders.path(f"_checkpoint_{name}")))
     _trigger(writer, available_now, trigger_seconds).start().awaitTermination()
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current content of a change table: each key's row from its latest batch."""
-    changes = batches.read_batches(spark, path)
-    if changes is None:
-        return spark.createDataFrame([], schema)
+    """Current content of a change table: each key's row from its latest batch.
+    Only the last snapshot and the changes after it are read."""
+    changes = batches.read_current(spark, path, schema)
+    return spark.createDataFrame([], schema) if changes is None else _latest(changes, keys, schema)
+
+
+def _latest(changes: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(batches.BATCH_COLUMN)).alias("_v"))
@@ -328,8 +346,9 @@ def current_conditions_stream(spark: SparkSession, facts_path: str, wh: Warehous
         .agg(F.max_by(F.struct(*values), F.col("id")).alias("_v"))
         .select("location_name", *[F.col(f"_v.{v}").alias(v) for v in values])
     )
-    _run_update(latest, folders, "current_conditions", available_now, trigger_seconds)
-    return latest_per_key(spark, folders.path("current_conditions"), ["location_name"], CONDITIONS_SCHEMA)
+    keys = ["location_name"]
+    _run_update(latest, folders, "current_conditions", keys, CONDITIONS_SCHEMA, available_now, trigger_seconds)
+    return latest_per_key(spark, folders.path("current_conditions"), keys, CONDITIONS_SCHEMA)
 
 
 def rollup_schema(grain: str, per_day: bool) -> T.StructType:
@@ -358,9 +377,9 @@ def rollup_stream(spark: SparkSession, facts_path: str, wh: Warehouse, grain: st
     extra = ("date_id",) if per_day else ()
     means = bucket_means(joined, grain, extra_keys=extra, with_label=not per_day, ordered=False)
     name = f"rollup_{grain}"
-    _run_update(means, folders, name, available_now, trigger_seconds)
     schema = rollup_schema(grain, per_day)
     keys = ["location_name", *extra, *grain_of(grain).keys]
+    _run_update(means, folders, name, keys, schema, available_now, trigger_seconds)
     return latest_per_key(spark, folders.path(name), keys, schema)
 
 
