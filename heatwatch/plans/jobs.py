@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.functions.timekeys import date_key, time_key
-from heatwatch.operators import conditions, ingest, rollups, star
+from heatwatch.operators import conditions, forecast, heatwaves, ingest, outages, repair, rollups, star
 from heatwatch.operators.ids import assign_ids as number_rows
 from heatwatch.operators.ids import highest_id
 from heatwatch.operators.load import FACT_CLUSTERING, LOADED_FACT_SCHEMA, not_yet_seen, numbered_facts
@@ -29,12 +29,14 @@ from heatwatch.sources.warehouse import (
     ENRICHED_LOG, FACT_TABLE, RAW_LOG, open_warehouse, scan_facts, table_path,
 )
 from heatwatch.streaming import jobs as streams
+from heatwatch.streaming.alerts import alert_stream, alerts
 from heatwatch.streaming.feed import LiveFeed
 
 # Default report parameters.
 REPORT_DAY = "2025-07-15"
 REPORT_PERIOD = ("2024-11-15", "2025-01-15")
 REPORT_AS_OF = "2025-12-31"
+FORECAST_FROM = "2025-12-01"
 
 
 def _session(spark: SparkSession) -> SparkSession:
@@ -138,6 +140,14 @@ def ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("log", "outcome"))
 
 
+def sensor_outages(spark: SparkSession, data_dir: str, longest_silence: int = 86_400) -> DataFrame:
+    """When each sensor stopped delivering valid readings for more than ``longest_silence`` seconds."""
+    log = read_message_log(_session(spark), table_path(data_dir, RAW_LOG))
+    end = log.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    # A record delivered again repeats its time, so copies can stay in.
+    return outages.sensor_outages(ingest.decode_readings(log).where("valid"), end, longest_silence)
+
+
 # ------------------------------------------------------------------- loads
 
 def load_enriched(spark: SparkSession, data_dir: str, target: str | None = None) -> str:
@@ -187,6 +197,22 @@ def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_fact_table(spark, data_dir, target)
 
 
+def repair_facts(spark: SparkSession, data_dir: str, facts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write a repaired copy of the fact table, and a log of the changed rows as they were; returns both."""
+    wh = open_warehouse(_session(spark), data_dir, facts)
+    target = new_work_dir(spark, "repair")
+    kept, changes = repair.repair_facts(wh.facts, wh.locations, wh.times)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept.repartitionByRange(parts, *FACT_CLUSTERING).sortWithinPartitions(*FACT_CLUSTERING).write.parquet(f"{target}/facts")
+    changes.write.parquet(f"{target}/changes")
+    return scan_facts(spark, f"{target}/facts"), spark.read.parquet(f"{target}/changes")
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with misspelt keys mended and repeated readings removed."""
+    return repair_facts(spark, data_dir)[0]
+
+
 # ---------------------------------------------------------------- streams
 
 # Columns of what the streams write.
@@ -272,6 +298,13 @@ def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.fact_table()
 
 
+def stream_warning_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each change of the heat warning shown for a location name."""
+    folders = _folders(spark, "alerts")
+    alert_stream(spark, table_path(data_dir, FACT_TABLE), _warehouse(spark, data_dir), folders)
+    return alerts(spark, folders)
+
+
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live table of each location name's latest reading, fed by the fact table."""
     folders = _folders(spark, "live_conditions")
@@ -447,6 +480,16 @@ def latest_day(spark: SparkSession, data_dir: str, name: str | None = None):
     return day.isoformat() if day is not None else None
 
 
+def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive days with a heat warning, per location name."""
+    return heatwaves.heat_waves(_joined(spark, data_dir))
+
+
+def forecast_temperature(spark: SparkSession, data_dir: str, first_day: str = FORECAST_FROM) -> DataFrame:
+    """Hourly temperatures expected for each location name in the 30 days from ``first_day`` on."""
+    return forecast.forecast_temperature(_joined(spark, data_dir), first_day)
+
+
 # -------------------------------------------------------------- conditions
 
 def _conditions(spark: SparkSession, data_dir: str):
