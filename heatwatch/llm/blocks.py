@@ -64,20 +64,24 @@ def text_results(
     `start` runs once per task. A null text counts as an empty one.
     """
     into = free_name(keep, "found")
+    # A text that is kept goes to Python once.
+    at = keep.index(text_col) if text_col in keep and isinstance(docs.schema[text_col].dataType, T.StringType) else len(keep)
     schema = T.StructType([docs.schema[name] for name in keep] + [T.StructField(into, fields)])
     names = [*keep, into]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            texts = batch.column(len(keep))
+            texts = batch.column(at) if at == len(keep) else batch.column(at).fill_null("")
             for low, high in blocks(texts):
                 found = pa.StructArray.from_arrays(work(texts.slice(low, high - low)), names=fields.names)
                 kept = [batch.column(i).slice(low, high - low) for i in range(len(keep))]
                 yield pa.RecordBatch.from_arrays([*kept, found], names=names)
 
-    text = F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit("")).alias(free_name(keep, "whole_text"))
-    return docs.select(*(F.col(quoted(name)) for name in keep), text).mapInArrow(run, schema), into
+    columns = [F.col(quoted(name)) for name in keep]
+    if at == len(keep):
+        columns.append(F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit("")).alias(free_name(keep, "whole_text")))
+    return docs.select(*columns).mapInArrow(run, schema), into
 
 
 def per_document(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from heatwatch.session import new_work_dir
 
 
+#: Folders of the tables that `stored` wrote in this process, for as long as the tables are in use.
+_written: dict[int, tuple[weakref.ref, str]] = {}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df`, written to the shared folder and read again.
 
@@ -18,7 +23,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[id(table)] = weakref.ref(table, lambda _, key=id(table): _written.pop(key, None)), path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `stored` wrote, once nothing reads them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(id(table))[1])
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -56,6 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
         small = small.select("b", "least").unionAll(small.select("a", "least")).toDF("a", "b").where("a <> b").distinct()
-        edges = stored(small, "edges")
+        before, edges = edges, stored(small, "edges")
+        discard(before)
     pairs = edges.toDF("node", "component")
     return pairs.unionAll(pairs.select("component", "component")).distinct()

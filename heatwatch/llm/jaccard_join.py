@@ -8,9 +8,11 @@ Two sets link when their intersection holds at least 75 % of their union. The jo
    What stands before the first shared one is in one set only. So its place bounds how large the
    other set may be, and edited copies with too many words of their own drop out before any pair forms.
 3. Where such a key has several nodes, all are first held against the one with the least before the
-   key, the nearest to what they have in common. What this leaves in different groups meets in
-   tiles of similar size.
-4. A pair must pass a bound from the bit counts of its hashed bitmaps before the exact
+   key, the nearest to what they have in common.
+4. What this leaves in different groups meets under its keys in tiles of similar size. Keys that many such
+   sets have would make too many pairs. Their sets take new ones instead, now with the shingles in the order
+   of how many of these sets have them. So a passage that many texts share brings none of them together.
+5. A pair must pass a bound from the bit counts of its hashed bitmaps before the exact
    intersection of its sorted sets.
 """
 
@@ -20,18 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heatwatch.llm.blocks import Worker, blocks, free_name, per_document, quoted, text_results
-from heatwatch.llm.components import connected_components, release_shuffles, stored
+from heatwatch.llm.blocks import Worker, blocks, free_name, per_document, quoted
+from heatwatch.llm.components import connected_components, discard, release_shuffles, stored
 from heatwatch.llm.words import mixed, sequence_hashes, words_of
 
 #: Words in a shingle, and the least intersection of two linked sets in percent of their union.
 SHINGLE, SIMILAR = 5, 75
-#: Documents whose shingles tell which are common. They decide the order of keys, never a link.
-ORDER_SAMPLE, COMMON_SHINGLES = 4000, 100_000
+#: One document in so many tells which shingles are common; the most common are remembered.
+#: They decide the order of keys, never a link.
+ORDER_SHARE, COMMON_SHINGLES = 16, 400_000
+#: Sets that meet pair by pair under one key at most; where more have it, they take rarer keys.
+CROWD = 64
 #: Sets whose sizes differ by more than this factor cannot link, so tiles are as wide.
 BAND = float(np.log(100 / SIMILAR))
 
@@ -100,9 +105,8 @@ def _features(common: np.ndarray) -> Worker:
 
 
 def common_shingles(texts: DataFrame) -> np.ndarray:
-    """Shingles that several documents of a bounded sample share, from the least common to the most."""
-    rows = texts.count()
-    sample = texts.sample(min(1.0, ORDER_SAMPLE / max(rows, 1)), seed=1)
+    """Shingles that several documents of a sample share, from the least common to the most."""
+    sample = texts.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(ORDER_SHARE)) == 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,8 +115,8 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["shingle"])
 
     found = sample.select("text").where("text is not null").mapInArrow(run, "shingle long").groupBy("shingle").count().where("count > 2")
-    top = found.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).collect()
-    return np.array([row.shingle for row in reversed(top)], dtype=np.int64).view(np.uint64)
+    top = found.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow().column(0)
+    return top.to_numpy()[::-1].astype(np.int64).view(np.uint64)
 
 
 def _keys(texts: DataFrame, common: np.ndarray) -> DataFrame:
@@ -139,6 +143,33 @@ def _keys(texts: DataFrame, common: np.ndarray) -> DataFrame:
     return texts.select("text").where("text is not null").mapInArrow(run, "key long, node long, n_shingles long, reach long")
 
 
+def _rarest_keys(texts: DataFrame) -> DataFrame:
+    """Keys as those of `_keys`, for the sets of `texts` (node, text), with the rarest shingles first.
+
+    A shingle's rank is the number of these sets that have it. Those that only one has are no keys, so only
+    the others are brought back to their sets.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in blocks(batch.column(1)):
+                sets = shingle_sets(batch.column(1).slice(low, high - low))
+                sizes = np.array([*map(len, sets)])
+                nodes = batch.column(0).slice(low, high - low).to_numpy()
+                columns = [np.concatenate(sets).view(np.int64), np.repeat(nodes, sizes), np.repeat(sizes, sizes)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["key", "node", "n_shingles"])
+
+    pairs = texts.select("node", "text").mapInArrow(run, "key long, node long, n_shingles long")
+    owners = pairs.groupBy("key").agg(F.count("key").alias("owners")).where("owners > 1")
+    own = Window.partitionBy("node")
+    shared = pairs.join(owners, "key").withColumns({
+        "shared": F.count("key").over(own), "rank": F.row_number().over(own.orderBy("owners", "key"))})
+    before = shared.withColumn("before", F.col("n_shingles") - F.col("shared") + F.col("rank") - 1)
+    first = before.where(f"before <= n_shingles - ceil({SIMILAR} * n_shingles / 100)")
+    reach = F.expr(f"(100 * n_shingles - {100 + SIMILAR} * before) div {SIMILAR}")
+    return first.select("key", "node", "n_shingles", reach.alias("reach"))
+
+
 def _linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of `pairs` (a, b) that link: first by size, then by the bound of their bitmaps, then exactly."""
     sides = [nodes.select(*(F.col(c).alias(f"{c}_{side}") for c in ("node", "n_shingles", "bitmap"))) for side in "ab"]
@@ -172,9 +203,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeat are in one component. A null id stays null and takes no part in finding the smallest; a
     component without any other id has a null id. Other columns are ignored.
     """
-    texts = docs.select(F.col(quoted(id_col)).alias("doc_id"), F.col(quoted(text_col)).alias("text"))
+    texts = docs.select(F.col(quoted(id_col)).alias("doc_id"), F.col(quoted(text_col)).cast("string").alias("text"))
+    texts = texts.withColumn("print", F.xxhash64("text"))
     common = common_shingles(texts)
-    signed = stored(per_document(texts, "text", lambda: _features(common), FEATURES, ["doc_id"]), "shingle-sets")
+    signed = stored(per_document(texts, "text", lambda: _features(common), FEATURES, ["doc_id", "print"]), "shingle-sets")
 
     keys = _keys(texts, common)
     shared = keys.groupBy("key").agg(
@@ -189,9 +221,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = signed.join(members.select("node").distinct(), "node", "left_semi")
     chosen = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     nodes = stored(nodes.join(chosen, (nodes.node == chosen.node) & nodes.doc_id.eqNullSafe(chosen.doc_id), "left_semi").dropDuplicates(["node"]), "nodes")
-    told, into = text_results(texts, "text", lambda: _features(common), FEATURES, ["doc_id", "text"])
-    told = told.select("doc_id", "text", F.col(f"{into}.node").alias("node"))
-    told = told.join(nodes, (told.node == nodes.node) & told.doc_id.eqNullSafe(nodes.doc_id), "left_semi")
+    told = texts.join(nodes.select("print", F.col("doc_id").alias("of"), "node"), "print").where(F.col("doc_id").eqNullSafe(F.col("of")))
     node_texts = stored(told.select("node", "text").dropDuplicates(["node"]), "node-texts")
     release_shuffles(docs.sparkSession)
 
@@ -201,9 +231,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     rest = members.where("node <> leader").drop("leader").join(groups, "node", "left")
     rest = rest.withColumn("component", F.coalesce("component", "node"))
-    mixed_keys = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = rest.join(mixed_keys.select("key"), "key")
-    tiles = stored(rest.withColumn("band", F.floor(F.log("n_shingles") / BAND)), "tiles")
+    mixed_keys = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("key").alias("sets")).where("x < y")
+    rest = stored(rest.join(mixed_keys.select("key", "sets"), "key"), "keys-apart")
+    crowded = stored(rest.where(f"sets > {CROWD}").select("node", "component").distinct(), "crowded-nodes")
+    discard(members, links)
+    release_shuffles(docs.sparkSession)
+    rarest = _rarest_keys(node_texts.join(crowded.select("node"), "node", "left_semi")).join(crowded, "node")
+    columns = ["key", "node", "n_shingles", "reach", "component", F.floor(F.log("n_shingles") / BAND).alias("band")]
+    tiles = stored(rest.where(f"sets <= {CROWD}").select(columns).unionAll(rarest.select(columns)), "tiles")
     near = tiles.toDF("key", "b", "size_b", "reach_b", "other", "band")
     near = near.withColumn("band", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)))
     pairs = tiles.join(near, ["key", "band"]).where("node < b and component <> other and n_shingles <= reach_b and size_b <= reach")
@@ -211,6 +246,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     more = stored(_linked_pairs(pairs, nodes, node_texts), "links")
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionAll(more))
+    discard(nodes, node_texts, rest, crowded, tiles, more)
 
     placed = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))

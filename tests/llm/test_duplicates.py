@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from heatwatch.llm import repeated_passages
-from heatwatch.llm.jaccard_join import similar_groups
+from heatwatch.llm.jaccard_join import _rarest_keys, similar_groups
 from heatwatch.llm.repeated_passages import text_without_repeats, without_repeats
 
 SCHEMA = "doc_id long, text string, component string, kept string"
@@ -82,3 +82,14 @@ def test_sorts_stay_small_however_many_segments_a_key_has(monkeypatch):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_groups(empty).count() == without_repeats(empty).count() == 0
+
+
+def test_a_passage_that_many_texts_share_is_no_key(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join(str(rng.randint(0, 10**9)) for _ in range(n))
+    shared = words(12)
+    texts = [(i, f"{words(30)} {shared} {words(30)}") for i in range(300)]
+    texts += [(1000 + i, text.replace(" ", " x ", 1)) for i, text in texts[:3]]  # copies with one word more
+    keys = _rarest_keys(spark.createDataFrame(texts, "node long, text string"))
+    together = keys.groupBy("key").agg({"node": "collect_set"}).collect()
+    assert {tuple(sorted(row[1])) for row in together if len(row[1]) > 1} == {(0, 1000), (1, 1001), (2, 1002)}
