@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Text bytes handled at once; a longer text forms a block of its own and is never cut.
 BLOCK_BYTES = 1 << 20
 
+#: Bytes of a batch of rows on its way to Python; Spark's own bound is several times as high.
+BATCH_BYTES = 8 << 20
+
 #: Makes the worker of a task; the worker turns a block of texts into one Arrow array per field.
 Worker = Callable[[pa.Array], Sequence[pa.Array]]
 
@@ -44,6 +48,27 @@ def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int]
         low = high
 
 
+def light(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """`run` for mapInArrow; afterwards the worker, which later tasks use again, gives free memory back.
+
+    Else each keeps what the largest of its tasks needed, beside the workers of other operators.
+    """
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return whole
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python in batches of at most `BATCH_BYTES`, however long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def free_name(taken: Sequence[str], wish: str) -> str:
     """`wish`, lengthened until no column has that name (Spark compares names without case)."""
     names = {name.lower() for name in taken}
@@ -81,7 +106,8 @@ def text_results(
     columns = [F.col(quoted(name)) for name in keep]
     if at == len(keep):
         columns.append(F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit("")).alias(free_name(keep, "whole_text")))
-    return docs.select(*columns).mapInArrow(run, schema), into
+    bound_batches(docs.sparkSession)
+    return docs.select(*columns).mapInArrow(light(run), schema), into
 
 
 def per_document(

@@ -8,6 +8,7 @@ import weakref
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatwatch.llm.blocks import bound_batches
 from heatwatch.session import new_work_dir
 
 
@@ -22,6 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
+    bound_batches(spark)
     df.write.mode("overwrite").parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _written[id(table)] = weakref.ref(table, lambda _, key=id(table): _written.pop(key, None)), path

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heatwatch.llm.blocks import Worker, blocks, per_document, quoted, text_results
+from heatwatch.llm.blocks import Worker, blocks, light, per_document, quoted, text_results
 from heatwatch.llm.words import WHITE_SPACE, sequence_hashes, shingles, words_of
 
 #: Words in a seed, and the share of an item's sequences that are seeds, the rarest first.
@@ -84,7 +84,7 @@ def rarer_seeds(docs: DataFrame, items: Items, text_col: str) -> Items:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["seed", "n"])
 
     text = F.col(quoted(text_col)).cast("string").alias("text")
-    found = docs.select(text).where("text is not null").mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    found = docs.select(text).where("text is not null").mapInArrow(light(run), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
     counts = np.zeros(len(items.seeds), np.int64)
     for row in found.toLocalIterator():  # at most a number for each sequence of these items
         counts[row.seed] = row.n

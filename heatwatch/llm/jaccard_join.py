@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heatwatch.llm.blocks import Worker, blocks, free_name, per_document, quoted
+from heatwatch.llm.blocks import Worker, blocks, free_name, light, per_document, quoted
 from heatwatch.llm.components import connected_components, discard, release_shuffles, stored
 from heatwatch.llm.words import mixed, sequence_hashes, words_of
 
@@ -114,7 +114,7 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
                 sets = shingle_sets(batch.column(0).slice(low, high - low))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["shingle"])
 
-    found = sample.select("text").where("text is not null").mapInArrow(run, "shingle long").groupBy("shingle").count().where("count > 2")
+    found = sample.select("text").where("text is not null").mapInArrow(light(run), "shingle long").groupBy("shingle").count().where("count > 2")
     top = found.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow().column(0)
     return top.to_numpy()[::-1].astype(np.int64).view(np.uint64)
 
@@ -140,7 +140,7 @@ def _keys(texts: DataFrame, common: np.ndarray) -> DataFrame:
                     columns = [np.concatenate(first).view(np.int64), nodes, sizes, reach]
                     yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["key", "node", "n_shingles", "reach"])
 
-    return texts.select("text").where("text is not null").mapInArrow(run, "key long, node long, n_shingles long, reach long")
+    return texts.select("text").where("text is not null").mapInArrow(light(run), "key long, node long, n_shingles long, reach long")
 
 
 def _rarest_keys(texts: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def _rarest_keys(texts: DataFrame) -> DataFrame:
                 columns = [np.concatenate(sets).view(np.int64), np.repeat(nodes, sizes), np.repeat(sizes, sizes)]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["key", "node", "n_shingles"])
 
-    pairs = texts.select("node", "text").mapInArrow(run, "key long, node long, n_shingles long")
+    pairs = texts.select("node", "text").mapInArrow(light(run), "key long, node long, n_shingles long")
     owners = pairs.groupBy("key").agg(F.count("key").alias("owners")).where("owners > 1")
     own = Window.partitionBy("node")
     shared = pairs.join(owners, "key").withColumns({
@@ -191,9 +191,9 @@ def _linked_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataF
                 fits = [linked(a[i], s) for i, s in zip(left.indices.to_pylist(), b)]
                 yield part.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
 
-    likely = sized.select("a", "b", "n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b").mapInArrow(bound, "a long, b long")
+    likely = sized.select("a", "b", "n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b").mapInArrow(light(bound), "a long, b long")
     told = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return told.select("a", "b", "text_a", "text_b").mapInArrow(exact, "a long, b long")
+    return told.select("a", "b", "text_a", "text_b").mapInArrow(light(exact), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwatch.llm.blocks import blocks, bytes_of, free_name, quoted
+from heatwatch.llm.blocks import blocks, bytes_of, free_name, light, quoted
 from heatwatch.llm.components import release_shuffles, stored
 from heatwatch.llm.words import BASE, INVERSE, mixed, powers
 
@@ -86,7 +86,7 @@ def _text_keys(texts: DataFrame, common: np.ndarray | None = None) -> DataFrame:
                     keys, text = keys[rare], text[rare]
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(prints[low + text])], names=["key", "print"])
 
-    return texts.select("print", "text").mapInArrow(run, "key long, print long")
+    return texts.select("print", "text").mapInArrow(light(run), "key long, print long")
 
 
 def common_keys(texts: DataFrame) -> tuple[np.ndarray, list[int]]:
@@ -256,7 +256,7 @@ def dealt_factors(crowd: DataFrame) -> DataFrame:
     windows = windows.select("name", "first", "key", "windows", "at", F.xxhash64(F.expr(f"substring(segment, at + 1, {LEAST_BYTES})")).alias("window"))
     lowest = windows.groupBy("key", "window").agg(F.min("first").alias("lowest"), F.max("first").alias("highest")).where("lowest < highest")
     found = windows.join(lowest.drop("highest"), ["key", "window"]).where("first > lowest")
-    return found.groupBy("name", "first", "windows").agg(F.collect_list("at").alias("at")).mapInArrow(_as_marks, "name long, first long, earlier string")
+    return found.groupBy("name", "first", "windows").agg(F.collect_list("at").alias("at")).mapInArrow(light(_as_marks), "name long, first long, earlier string")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,16 +294,16 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     common, crowded = common_keys(texts)
     keys = _text_keys(texts, common).repartition("key").sortWithinPartitions("key", "print")
-    shared = keys.mapInArrow(_shared_only, "key long, print long").groupBy("print").agg(F.collect_set("key").alias("keys"))
+    shared = keys.mapInArrow(light(_shared_only), "key long, print long").groupBy("print").agg(F.collect_set("key").alias("keys"))
     wanted = firsts.join(shared, "print", "left")
     told = texts.join(wanted, ["doc", "print"]).select("doc", "print", "keys", "text")
-    segments = told.mapInArrow(_segments(common), "doc long, print long, start long, key long, segment binary")
+    segments = told.mapInArrow(light(_segments(common)), "doc long, print long, start long, key long, segment binary")
     segments = stored(segments, "segments")
     release_shuffles(docs.sparkSession)
 
     distinct = segments.groupBy("key", "segment").agg(F.min("doc").alias("doc"))
     spread = [F.when(F.col("key").isin(crowded), F.xxhash64("segment"))] if crowded else []
-    factors = distinct.repartition("key", *spread).sortWithinPartitions("key").mapInArrow(_earlier(SORTED_BYTES, crowded), "key long, segment binary, first long, earlier string")
+    factors = distinct.repartition("key", *spread).sortWithinPartitions("key").mapInArrow(light(_earlier(SORTED_BYTES, crowded)), "key long, segment binary, first long, earlier string")
     name = F.xxhash64("key", "segment").alias("name")
     left = [F.when(F.col("earlier") == "", F.col(c)).alias(c) for c in ("key", "segment")]
     factors = stored(factors.select(name, "first", "earlier", *left), "factors")
@@ -333,7 +333,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.join(gone, (F.col(quoted(id_col)) == gone[names[0]]) & (F.xxhash64(F.col(quoted(text_col))) == gone[names[1]]), "left")
     rows = rows.select(*(docs[quoted(c)] for c in keep), text.alias(free_name(keep, "whole_text")), gone["whole"], gone["spans"])
     schema = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in docs.select(*map(quoted, keep)).schema)
-    return rows.mapInArrow(_remove, f"{schema}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return rows.mapInArrow(light(_remove), f"{schema}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def text_without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
