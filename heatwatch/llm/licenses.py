@@ -139,9 +139,13 @@ def scan(text: str, automaton: ahocorasick.Automaton) -> tuple:
     words = text.encode().translate(WORD_BYTES).split()
     line = f" {b' '.join(words).decode('latin-1')} "  # one character for each byte: phrases are plain ASCII
     places, base, labels, freedom, tagged = [], set(), set(), [], False
+    counted = spaces = 0  # spaces before the last phrase found
     for end, phrase in automaton.iter(line):
         if phrase in PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            start = end - len(phrase)
+            spaces += line.count(" ", counted, start) - line.count(" ", start, counted)
+            counted = start
+            places.append(spaces - 1)
             base.add(PHRASES[phrase])
         if phrase in TAGS:
             tagged = True

@@ -69,6 +69,19 @@ def test_licenses(spark):
     assert evaluate("MIT AND (GPL-2.0 OR Apache-2.0)") == ({"mit", "gpl", "apache"}, 0.9) and evaluate("MIT OR") is None
 
 
+def test_places_of_phrases_match_a_plain_search(spark):
+    phrases = ["gnu general public license", "apache license", "cc by", "mit license"]
+    choose = random.Random(7)
+    texts = [choose.choice(" ,\n").join(choose.choices([*phrases, "MIT", "license", "cc", "by", "Gnu", "x"], k=choose.randint(0, 60))) for _ in range(100)]
+    texts.append("the MIT license " * 100_000)  # long, and read once only
+    found = {r.doc_id: r for r in license_scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = text.lower().replace(",", " ").split()
+        places = [at for phrase in phrases for n in [phrase.count(" ") + 1] for at in range(len(words)) if " ".join(words[at : at + n]) == phrase]
+        assert (found[i].n_words, found[i].n_base) == (len(words), len(places))
+        assert (found[i].first_word, found[i].last_word) == (min(places, default=None), max(places, default=None))
+
+
 def test_license_expressions_after_other_tags(spark):
     texts = ["License: MIT OR Apache-2.0", 'license = "GPL-2.0-only"', '"license": "(MIT AND MPL-2.0)",', "Licensed under Apache-2.0.", "License: mitigated. Licensed under protest", "Licensed under MIT and free", "/* SPDX-License-Identifier: MIT */"]
     found = license_scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()
