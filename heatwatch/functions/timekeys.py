@@ -21,12 +21,15 @@ def _micros(ts: Column | str) -> Column:
 
 def date_key(ts: Column | str) -> Column:
     """UTC calendar day of the instant, as a DATE."""
-    return F.date_from_unix_date(F.floor(_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    micros = _micros(ts)
+    midnight = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    # Whole numbers throughout: as a double, a late instant would round to the next day.
+    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def time_key(ts: Column | str) -> Column:
     """UTC hour and minute of the instant as ``HH:MM:00``; seconds are truncated."""
-    minute_of_day = F.pmod(F.floor(_micros(ts) / F.lit(_MICROS_PER_MINUTE)), F.lit(_MINUTES_PER_DAY))
+    minute_of_day = F.floor(F.pmod(_micros(ts), F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_MINUTE))
     return F.format_string(
         "%02d:%02d:00",
         F.floor(minute_of_day / 60).cast("int"),

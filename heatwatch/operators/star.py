@@ -10,6 +10,8 @@ scan respectively.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if fits_in_broadcast(df, max_rows) else df
 
 
+def bounded_broadcasts(dims: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """``bounded_broadcast`` of several tables, whose sizes one job checks."""
+    counts = [df.limit(max_rows + 1).agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n")) for i, df in enumerate(dims)]
+    fits = {row["i"]: row["n"] <= max_rows for row in reduce(DataFrame.unionAll, counts).collect()}
+    return [F.broadcast(df) if fits[i] else df for i, df in enumerate(dims)]
+
+
 def star_join(wh: Warehouse, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Inner equi-join of facts with locations, times, dates and warnings.
 
@@ -38,12 +47,11 @@ def star_join(wh: Warehouse, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> D
     drops out and a dimension key stored twice repeats the fact row.  Output
     columns are ``HISTORY_COLUMNS``.
     """
+    locations, times, dates, warnings = bounded_broadcasts(
+        [wh.locations, wh.times, wh.dates, wh.warnings], max_broadcast_rows)
     joined = (
-        wh.facts
-        .join(bounded_broadcast(wh.locations, max_broadcast_rows), "location_id")
-        .join(bounded_broadcast(wh.times, max_broadcast_rows), "time_id")
-        .join(bounded_broadcast(wh.dates, max_broadcast_rows), "date_id")
-        .join(bounded_broadcast(wh.warnings, max_broadcast_rows), "warning_level")
+        wh.facts.join(locations, "location_id").join(times, "time_id")
+        .join(dates, "date_id").join(warnings, "warning_level")
     )
     return joined.select(*HISTORY_COLUMNS)
 

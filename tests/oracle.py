@@ -12,7 +12,10 @@ import json
 import math
 import re
 
-from heatwatch.functions.heat import HEAT_INDEX_COEFFICIENTS, WARNING_BOUNDS
+# The heat index's coefficients for 1, T, H, TH, T², H², T²H, TH² and T²H², and the upper bounds of warning levels 0 to 4.
+HEAT_INDEX_COEFFICIENTS = (-8.78469475556, 1.61139411, 2.33854883889, -0.14611605, -0.012308094,
+                           -0.0164248277778, 0.002211732, 0.00072546, -0.000003582)
+WARNING_BOUNDS = (27, 32, 39, 51, 58)
 
 
 def heat(t, h):
