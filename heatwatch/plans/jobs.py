@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.functions.timekeys import date_key, time_key
-from heatwatch.operators import conditions, forecast, heatwaves, ingest, outages, repair, rollups, star
+from heatwatch.operators import (
+    archive, comparison, conditions, faults, forecast, heatareas, heatwaves, ingest, outages, recovery, repair, rollups, star,
+)
 from heatwatch.operators.ids import assign_ids as number_rows
 from heatwatch.operators.ids import highest_id
 from heatwatch.operators.load import FACT_CLUSTERING, LOADED_FACT_SCHEMA, not_yet_seen, numbered_facts
-from heatwatch.schemas import FACT_COLUMNS
+from heatwatch.plans.history import ArchivedHistory
+from heatwatch.schemas import FACT_COLUMNS, FACT_SCHEMA
 from heatwatch.session import ensure_settings, new_work_dir
 from heatwatch.sources import batches
 from heatwatch.sources.messages import distinct_records, read_message_log
@@ -37,6 +40,7 @@ REPORT_DAY = "2025-07-15"
 REPORT_PERIOD = ("2024-11-15", "2025-01-15")
 REPORT_AS_OF = "2025-12-31"
 FORECAST_FROM = "2025-12-01"
+ARCHIVE_BEFORE = "2025-01-01"
 
 
 def _session(spark: SparkSession) -> SparkSession:
@@ -213,6 +217,37 @@ def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_facts(spark, data_dir)[0]
 
 
+def recover_lost_readings(spark: SparkSession, data_dir: str, facts: DataFrame | None = None, target: str | None = None) -> DataFrame:
+    """Append the readings of the raw log that the fact table lacks; returns the appended rows.
+
+    They go to ``target`` (a fresh folder by default), which belongs to the fact table from then on: a second run
+    with the same folder finds nothing to append.  ``facts`` overrides the stored fact table.
+    """
+    spark = _session(spark)
+    target = target or new_work_dir(spark, "recovered")
+    facts = facts if facts is not None else scan_facts(spark, table_path(data_dir, FACT_TABLE))
+    earlier = batches.read_batches(spark, f"{target}/facts", schema=FACT_SCHEMA)
+    run = 0
+    if earlier is not None:
+        run = int(earlier.agg(F.max(batches.BATCH_COLUMN)).first()[0]) + 1
+        facts = facts.unionByName(earlier.select(*FACT_COLUMNS))
+    logged = ingest.loadable_readings(raw_records(spark, data_dir)).persist()
+    lost = number_rows(recovery.lost_readings(logged, facts), highest_id(facts), [*recovery.READING[-2:], *recovery.READING[:3], "copy"])
+    batches.write_batch(lost.select(*FACT_COLUMNS), f"{target}/facts", run, cluster_by=FACT_CLUSTERING)
+    logged.unpersist()
+    appended = batches.read_batches(spark, f"{target}/facts", schema=FACT_SCHEMA)
+    if appended is None:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return appended.where(F.col(batches.BATCH_COLUMN) == run).select(*FACT_COLUMNS)
+
+
+def archive_history(spark: SparkSession, data_dir: str, before: str = ARCHIVE_BEFORE) -> DataFrame:
+    """Move readings dated before ``before`` into an hourly archive; returns the archive."""
+    history = ArchivedHistory(_session(spark), new_work_dir(spark, "history"))
+    history.move(_warehouse(spark, data_dir), before)
+    return archive.with_means(history.archive())
+
+
 # ---------------------------------------------------------------- streams
 
 # Columns of what the streams write.
@@ -490,6 +525,22 @@ def forecast_temperature(spark: SparkSession, data_dir: str, first_day: str = FO
     return forecast.forecast_temperature(_joined(spark, data_dir), first_day)
 
 
+def heat_wave_areas(spark: SparkSession, data_dir: str, distance_km: float = 50.0) -> DataFrame:
+    """Spells of heat across the map, joined from warning days at most ``distance_km`` apart."""
+    wh = _warehouse(spark, data_dir)
+    return heatareas.heat_wave_areas(star.star_join(wh), wh.locations, distance_km)
+
+
+def suspect_readings(spark: SparkSession, data_dir: str, difference: float = 30.0) -> DataFrame:
+    """Readings more than ``difference`` degrees from what the whole network measured that day."""
+    return faults.suspect_readings(scan_facts(_session(spark), table_path(data_dir, FACT_TABLE)), difference)
+
+
+def compare_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How warm each sensor reads, adjusted for the days and hours on which it measured."""
+    return comparison.compare_sensors(comparison.comparable_readings(_warehouse(spark, data_dir)))
+
+
 # -------------------------------------------------------------- conditions
 
 def _conditions(spark: SparkSession, data_dir: str):
