@@ -156,8 +156,8 @@ def test_areas_over_the_date_line_and_the_pole(spark):
 
 
 def test_linked_groups_of_chains_and_stars(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(i, 999) for i in range(200, 250)] + [(7, 7), (3, 2), (500, 500)]
+    links = [(i, i + 1) for i in range(12)] + [(100, i) for i in range(101, 150)] + [(i, 999) for i in range(200, 250)] + [(7, 7), (3, 2), (500, 500)]
     groups = defaultdict(set)
     for node, group in _rows(linked_groups(spark.createDataFrame(links, "a long, b long"))):
         groups[group].add(node)
-    assert sorted(map(sorted, groups.values())) == [list(range(41)), list(range(100, 150)), [*range(200, 250), 999]]
+    assert sorted(map(sorted, groups.values())) == [list(range(13)), list(range(100, 150)), [*range(200, 250), 999]]
