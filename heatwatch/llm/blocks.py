@@ -17,6 +17,10 @@ BLOCK_BYTES = 1 << 20
 #: Bytes of a batch of rows on its way to Python; Spark's own bound is several times as high.
 BATCH_BYTES = 8 << 20
 
+#: What this process keeps from one task to the next, and what of it the present task has used.
+KEPT: dict[type, tuple[int, object]] = {}
+USED: set[type] = set()
+
 #: Makes the worker of a task; the worker turns a block of texts into one Arrow array per field.
 Worker = Callable[[pa.Array], Sequence[pa.Array]]
 
@@ -48,18 +52,27 @@ def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int]
         low = high
 
 
+def give_back() -> None:
+    """Free what the present task had no use for, and hand free memory to the system."""
+    for use in KEPT.keys() - USED:
+        del KEPT[use]
+    USED.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def light(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
     """`run` for mapInArrow; afterwards the worker, which later tasks use again, gives free memory back.
 
-    Else each keeps what the largest of its tasks needed, beside the workers of other operators.
+    Else each keeps what the largest of its tasks needed, beside the workers of other operators. What
+    earlier tasks left for others of their kind goes too, if this task had no use for it.
     """
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-        if trim:
-            trim(0)
+        give_back()  # a function of this module, as Spark sends copies of what `whole` itself refers to
 
     return whole
 

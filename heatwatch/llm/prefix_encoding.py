@@ -1,17 +1,16 @@
 """BPE encoding of distinct words by one walk over their trie, and decoding.
 
-The encoding of a prefix that ends between two tokens is a prefix of the encoding. So a node of the
-trie needs to remember only the last token of its prefix: it is the one token that ends there and
-that plain merging keeps apart from the last token before it. Words that share a prefix share
-those states, and reading the last tokens backwards from a word's end gives its encoding.
+The encoding of a prefix that ends between two tokens is a prefix of the encoding. So a word has one
+sequence of tokens only in which plain merging keeps all neighbours apart, and that is its encoding. It is
+found token by token, the longest first; a token that leads nowhere gives way to a shorter one. Words
+that share a prefix share the tokens that lie in it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterable
-from os.path import commonprefix
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,8 +20,11 @@ from pyspark.sql import types as T
 from heatwatch.llm.blocks import Worker, per_document
 from heatwatch.llm.vocabulary import Recent, Vocabulary, kept, read_vocabulary
 
-#: Chunks, and as many words and decoded texts, that a process remembers.
-REMEMBERED = 400_000
+#: Chunks, and as many words, that a process remembers; pairs of tokens and choices of the next one.
+REMEMBERED, PAIRS, CHOICES = 400_000, 200_000, 60_000
+
+#: Characters by which the next token is looked up; few tokens are longer.
+AHEAD = 5
 
 #: Stands for the mark at a word's end, as one character that no byte maps to.
 END = "␂"
@@ -55,11 +57,13 @@ class TrieEncoder:
                 tokens[token] = None
                 self.halves[token], self.made[token] = pair, self.rank[pair]
         self.tokens = set(tokens)
-        #: Length of the longest token that ends in given two characters.
-        self.longest: dict[str, int] = {}
-        for token in self.tokens:
-            self.longest[token[-2:]] = max(len(token), self.longest.get(token[-2:], 1))
-        self.pairs: dict[tuple[str, str], bool] = {}
+        #: Lengths of the tokens of more than `AHEAD` characters, by their start.
+        self.longer: dict[str, set[int]] = {}
+        for token in tokens:
+            if len(token) > AHEAD:
+                self.longer.setdefault(token[:AHEAD], set()).add(len(token))
+        self.choices = Recent(CHOICES, self._choices)
+        self.pairs = Recent(PAIRS, lambda pair: self._apart(*pair))
 
     def _apart(self, left: str, right: str, until: int | None = None) -> bool:
         """Whether merging leaves `left` and `right` apart, up to the merge of rank `until` if given.
@@ -82,71 +86,88 @@ class TrieEncoder:
             else:
                 limit, right = b + 1, self.halves[right][0]
 
-    def apart(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) > 1_000_000:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._apart(left, right)
-        return known
+    def _choices(self, start: str) -> tuple[tuple[int, ...], tuple[str, ...]]:
+        """What a word may go on with, by its next characters: lengths of longer tokens, and tokens that lie in `start`."""
+        fitting = tuple([start[:size] for size in range(len(start), 0, -1) if start[:size] in self.tokens])
+        return tuple(sorted(self.longer.get(start, ()), reverse=True)), fitting
 
     def encode(self, words: Iterable[str]) -> dict[str, list[str]]:
         """Tokens of each distinct word.
 
-        Sorted words visit their trie depth first: what a word shares with the one before it is the
-        path that stays, and only the nodes below are new.
+        Sorted words visit their trie depth first: a word starts with those tokens of the one before it
+        that lie in what both share.
         """
-        symbols = self.vocabulary.symbols
-        spelt = sorted(("".join([symbols[b] for b in word.encode()]) + END, word) for word in words if word)
-        tokens, longest, apart = self.tokens, self.longest.get, self.apart
+        spell = self.vocabulary.spelt
+        self.pairs.tidy()
+        self.choices.tidy()
         out: dict[str, list[str]] = {}
-        path, last = "", [""]  # last[i]: the last token of the path's first i symbols
-        for full, word in spelt:
-            depth = len(commonprefix((path, full)))
-            end = len(full) - 1  # the last symbol and its mark are one symbol
-            del last[min(depth, end - 1) + 1 :]
-            for i in range(len(last), end + 1):
-                stop = i if i < end else end + 1
-                for size in range(min(i, longest(full[max(0, stop - 2) : stop], 1)), 0, -1):
-                    token = full[i - size : stop]
-                    if token in tokens and (i == size or apart(last[i - size], token)):
-                        break
-                last.append(token)
-            path, found, i = full, [], end
-            while i:
-                found.append(last[i])
-                i -= len(last[i]) - (i == end)
-            out[word] = found[::-1]
+        found: list[str] = []
+        for full, word in sorted([(spell(word) + END, word) for word in words if word]):
+            at, shared = 0, 0
+            for token in found:
+                if not full.startswith(token, at):
+                    break
+                at += len(token)
+                shared += 1
+            # The last of the shared tokens may well be longer here.
+            out[word] = found = self._completed(full, found[: max(0, shared - 1)]) or self._completed(full, [])
         return out
 
+    def _completed(self, full: str, found: list[str]) -> list[str]:
+        """The tokens of `full`, the first of which are `found`; none if no encoding starts with those."""
+        tokens, choices, pairs = self.tokens, self.choices, self.pairs
+        first, end, at = len(found), len(full), len("".join(found))
+        last, most = found[-1] if found else "", end
+        while at < end:
+            sizes, fitting = choices[full[at : at + AHEAD]]
+            if sizes:
+                fitting = (*[token for size in sizes if (token := full[at : at + size]) in tokens and len(token) == size], *fitting)
+            for token in fitting:
+                if len(token) <= most and (not last or pairs[last, token]):
+                    found.append(token)
+                    last, most = token, end
+                    at += len(token)
+                    break
+            else:  # the last token leads nowhere
+                if len(found) == first:
+                    return []
+                most = len(found.pop()) - 1
+                at -= most + 1
+                last = found[-1] if found else ""
+        return found
+
+
+def _joined(parts: list[tuple[str, str]]) -> tuple[str, str]:
+    """Ids and decoded texts of parts that follow one another."""
+    if len(parts) == 1:
+        return parts[0]
+    ids, texts = zip(*parts) if parts else ((), ())
+    return " ".join(ids), " ".join(texts)
+
 
 class TextCoder:
-    """Encodes whole texts to ids and decodes ids, remembering the chunks and words it has met."""
+    """Encodes whole texts to ids and decodes those, remembering the chunks and words it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary, self.trie = vocabulary, TrieEncoder(vocabulary)
-        self.names = {n: token for token, n in (vocabulary.ids | vocabulary.specials).items()}
-        self.chunks, self.words, self.texts = Recent(REMEMBERED), Recent(REMEMBERED), Recent(REMEMBERED, self._text)
-
-    def _text(self, ids: str) -> str:
-        return " ".join([self.names[int(n)] for n in ids.split()])
-
-    def encode(self, texts: list[str]) -> list[list[str]]:
-        """For each text the ids of its chunks, each chunk's as decimals joined by spaces."""
-        specials, ids = self.vocabulary.specials, self.trie.ids
-        for memory in (self.chunks, self.words, self.texts):
-            memory.tidy()
+        names = {n: token for token, n in (vocabulary.ids | vocabulary.specials).items()}
+        #: Each token's id as a decimal, and what that decodes to: its string, as this vocabulary has no decoder.
+        self.coded = {token: (str(n), names[n]) for token, n in (self.trie.ids | vocabulary.specials).items()}
+        self.chunks, self.words = Recent(REMEMBERED), Recent(REMEMBERED)
+
+    def code(self, texts: list[str]) -> Iterator[tuple[str, str]]:
+        """For each text its ids, as decimals joined by spaces, and the text decoded from them."""
+        specials, coded, chunks, words = self.vocabulary.specials, self.coded, self.chunks, self.words
+        chunks.tidy()
+        words.tidy()
         texts_chunks = [[*self.vocabulary.chunks(text)] for text in texts]
-        new = {c: self.vocabulary.words(c) for c in set().union(*texts_chunks) if c not in specials and not self.chunks.has(c)}
-        found = self.trie.encode({w for words in new.values() for w in words if not self.words.has(w)})
-        self.words.update({word: " ".join([str(ids[token]) for token in tokens]) for word, tokens in found.items()})
-        self.chunks.update({chunk: " ".join([self.words[w] for w in words]) for chunk, words in new.items()})
-        self.chunks.update({special: str(n) for special, n in specials.items()})
-        return [[*map(self.chunks.__getitem__, chunks)] for chunks in texts_chunks]
-
-    def decode(self, parts: list[str]) -> str:
-        """The text of ids given as in `encode`: token strings joined by spaces, as this vocabulary has no decoder."""
-        return " ".join(map(self.texts.__getitem__, parts))
+        new = {c: self.vocabulary.words(c) for c in set().union(*texts_chunks) if c not in chunks and c not in chunks.earlier and c not in specials}
+        found = self.trie.encode({w for parts in new.values() for w in parts if not words.has(w)})
+        words.update({word: _joined([coded[token] for token in tokens]) for word, tokens in found.items()})
+        chunks.update({chunk: _joined([words[word] for word in parts]) for chunk, parts in new.items()})
+        chunks.update({special: coded[special] for special in specials})
+        for parts in texts_chunks:
+            yield _joined([chunks[chunk] for chunk in parts])
 
 
 def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,9 +181,9 @@ def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "do
         coder = kept(TextCoder, vocabulary)
 
         def work(texts: pa.Array) -> list[pa.Array]:
-            coded = coder.encode(texts.to_pylist())
-            ids = [[int(n) for part in parts for n in part.split()] for parts in coded]
-            return [pa.array(ids, pa.list_(pa.int32())), pa.array([coder.decode(parts) for parts in coded], pa.string())]
+            coded = [*coder.code(texts.to_pylist())]
+            ids = [[*map(int, ids.split())] for ids, _ in coded]
+            return [pa.array(ids, pa.list_(pa.int32())), pa.array([text for _, text in coded], pa.string())]
 
         return work
 
@@ -182,11 +203,10 @@ def encoding_digests(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
 
         def work(texts: pa.Array) -> list[pa.Array]:
             counts, ids, decoded = [], [], []
-            for parts in coder.encode(texts.to_pylist()):
-                joined = " ".join(parts)
+            for joined, text in coder.code(texts.to_pylist()):
                 counts.append(joined.count(" ") + 1 if joined else 0)
                 ids.append(digest(joined))
-                decoded.append(digest(coder.decode(parts)))
+                decoded.append(digest(text))
             return [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
 
         return work

@@ -10,6 +10,8 @@ from pathlib import Path
 
 import regex
 
+from heatwatch.llm.blocks import KEPT, USED
+
 #: Characters that str.split() takes for white space although Unicode does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -38,15 +40,16 @@ class Recent(dict):
             self.clear()
 
 
-#: What this process keeps from one task to the next, for one vocabulary of each use.
-_KEPT: dict[type, tuple[int, object]] = {}
-
-
 def kept(use: type, vocabulary: Vocabulary):
-    """`use(vocabulary)`, made once in a process, so that later tasks find the words of earlier ones."""
-    if use not in _KEPT or _KEPT[use][0] != vocabulary.key:
-        _KEPT[use] = vocabulary.key, use(vocabulary)
-    return _KEPT[use][1]
+    """`use(vocabulary)`, made once in a process, so that later tasks find the words of earlier ones.
+
+    The process forgets it at the first task that does other work.
+    """
+    known = KEPT.get(use)
+    if known is None or known[0] != vocabulary.key:
+        known = KEPT[use] = vocabulary.key, use(vocabulary)
+    USED.add(use)
+    return known[1]
 
 
 def byte_symbols() -> list[str]:
@@ -73,6 +76,9 @@ class Vocabulary:
         self._words = regex.compile(self.pattern)
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
 
+        #: Whether letters in a row are always one word.
+        self._whole = r"|[\p{L}]+|" in self.pattern
+        self._spelling = dict(enumerate(self.symbols))
         self.key = hash((len(self.ids), tuple(self.specials), self.pattern, *self.merges))
 
     def __reduce__(self):  # compiled patterns are made anew where the vocabulary arrives
@@ -91,11 +97,16 @@ class Vocabulary:
     def words(self, chunk: str) -> list[str]:
         """The words of a chunk that holds no special string, in lower case and normal form C."""
         if chunk.isascii():
-            return self._words.findall(chunk.lower())
+            chunk = chunk.lower()
+            return [chunk] if self._whole and chunk.isalpha() else self._words.findall(chunk)
         chunk = unicodedata.normalize("NFC", chunk)
         # Each character is lowered by itself: a sigma at a word's end has no form of its own.
         lowered = "".join(map(str.lower, chunk)) if "Σ" in chunk else chunk.lower()
-        return self._words.findall(lowered)
+        return [lowered] if self._whole and lowered.isalpha() else self._words.findall(lowered)
+
+    def spelt(self, word: str) -> str:
+        """The word's UTF-8 bytes as symbols."""
+        return word.encode().decode("latin-1").translate(self._spelling)
 
     def first_ids(self, word: str) -> list[int]:
         """Ids of the word's first symbols: one for each UTF-8 byte, the last one marked as the word's end."""

@@ -5,11 +5,13 @@ import os
 import random
 
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from heatwatch.llm.prefix_encoding import encoding_digests
+from heatwatch.llm.blocks import light
+from heatwatch.llm.prefix_encoding import TextCoder, TrieEncoder, encoding_digests
 from heatwatch.llm.token_counts import token_counts
-from heatwatch.llm.vocabulary import read_vocabulary
+from heatwatch.llm.vocabulary import kept, read_vocabulary
 
 # Made-up texts: odd characters, special strings, long runs, nothing.
 TEXTS = [None, "", " \n", "The idea's THEIR thing.", "a<|endoftext|>b <|startoftext|>", "ΟΔΟΣ ΟΔΟΣ é é 日本 \x1c\x85x", "!" * 500, "ab" * 2000]
@@ -38,3 +40,24 @@ def test_counts_and_encodings_match_the_library(spark, path):
 
 def test_empty_table(spark, path):
     assert token_counts(spark.createDataFrame([], "doc_id long, text string"), read_vocabulary(path)).count() == 0
+
+
+def test_a_word_is_encoded_token_by_token(path, monkeypatch):
+    encoder, looked_up = TrieEncoder(read_vocabulary(path)), []
+    choices = encoder._choices
+    monkeypatch.setattr(encoder.choices, "make", lambda start: looked_up.append(start) or choices(start))
+    tokens = encoder.encode(["international"])["international"]
+    assert len(looked_up) < len("international") and "".join(tokens).startswith("international")
+
+
+def test_a_process_forgets_its_words_once_it_does_other_work(path):
+    vocabulary = read_vocabulary(path)
+
+    def encode(batches):
+        coders.append(kept(TextCoder, vocabulary))
+        yield from batches
+
+    coders = []
+    for work in (encode, encode, iter, encode):
+        list(cloudpickle.loads(cloudpickle.dumps(light(work)))(iter([])) if work is iter else light(work)(iter([])))
+    assert coders[0] is coders[1] is not coders[2]
