@@ -3,9 +3,10 @@
 A byte goes if it lies in a string of 50 bytes that also starts in a document with a smaller id.
 
 1. A text that an earlier document repeats in full goes as a whole.
-2. Each window of 50 bytes has a key: the smallest hash of the 16-byte strings in it. Equal windows
-   have equal keys, and neighbouring windows mostly share theirs, so a text has few keys. Only
-   keys of several texts matter; the bytes under such a key's windows form a segment.
+2. Each window of 50 bytes has a key: the smallest hash of the 24-byte strings in it, where strings that
+   many texts have come last. Equal windows have equal keys, and neighbouring windows mostly share
+   theirs, so a text has few keys. Only keys of several texts matter; the bytes under such a key's
+   windows form a segment.
 3. Equal segments are counted once. The suffixes of all segments under a key are sorted; an earlier
    document next to a suffix in that order, with at least 50 bytes in common, is a previous factor.
    A phrase with different text around it each time gives its key more segments the more texts there
@@ -24,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwatch.llm.blocks import blocks, bytes_of, free_name, light, quoted
-from heatwatch.llm.components import release_shuffles, stored
+from heatwatch.llm.components import discard, release_shuffles, stored
 from heatwatch.llm.words import BASE, INVERSE, mixed, powers
 
 #: Least bytes of a repeated passage, and bytes of the strings whose hashes make the keys.
-LEAST_BYTES, GRAM = 50, 16
-#: Texts whose keys tell which are very common. Those count as shared without being looked up.
+LEAST_BYTES, GRAM = 50, 24
+#: Texts whose strings and keys tell which are very common. Such keys count as shared without being looked up.
 SAMPLE, COMMON_KEYS = 4000, 100_000
+#: Common strings are known by so many bits of their hash. A rare one taken for common is so in every text.
+COMMON_BITS = 22
 #: Segment bytes that are sorted together. The windows of a key with more are dealt out.
 SORTED_BYTES = 1 << 20
 #: Bytes under all windows that hold one string with the smallest hash.
@@ -47,14 +50,31 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
 
 
-def window_runs(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows with one key: the key, first window, number of windows and text of each."""
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Hash of the string of `GRAM` bytes at each position."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data))[:-1], out=sums[1:])
+    return mixed((sums[GRAM:] - sums[:-GRAM]) * powers(INVERSE, len(data))[: len(data) - GRAM + 1])
+
+
+def common_table(strings: np.ndarray) -> np.ndarray:
+    """Marks the common `strings` by the first bits of their hashes."""
+    table = np.zeros(1 << COMMON_BITS, np.uint8)
+    table[strings >> np.uint64(64 - COMMON_BITS)] = 1
+    return table
+
+
+def window_runs(data: np.ndarray, texts: np.ndarray, common: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows with one key: the key, first window, number of windows and text of each.
+
+    Strings that the table `common` marks are keys only of windows that have no other.
+    """
     none = np.empty(0, np.int64)
     if len(data) < LEAST_BYTES:
         return none.astype(np.uint64), none, none, none
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data))[:-1], out=sums[1:])
-    grams = mixed((sums[GRAM:] - sums[:-GRAM]) * powers(INVERSE, len(data))[: len(data) - GRAM + 1])
+    grams = _grams(data)
+    if common is not None:
+        grams = grams >> np.uint64(1) | common[grams >> np.uint64(64 - COMMON_BITS)].astype(np.uint64) << np.uint64(63)
     keys = _smallest(grams, LEAST_BYTES - GRAM + 1)
     long = np.flatnonzero(np.diff(texts) >= LEAST_BYTES)
     inside = np.zeros(len(data) + 1, np.int8)
@@ -73,14 +93,29 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _text_keys(texts: DataFrame, common: np.ndarray | None = None) -> DataFrame:
+def common_strings(sample: DataFrame) -> np.ndarray:
+    """Hashes of strings of `GRAM` bytes that more than two texts of the sample have, at most `COMMON_KEYS`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(_grams(data)).view(np.int64))], names=["string"])
+
+    found = sample.select("text").distinct().mapInArrow(light(run), "string long").groupBy("string").count().where("count > 2")
+    top = found.orderBy(F.desc("count"), "string").limit(COMMON_KEYS).collect()
+    return np.array([row.string for row in top], np.int64).view(np.uint64)
+
+
+def _text_keys(texts: DataFrame, strings: np.ndarray, common: np.ndarray | None = None) -> DataFrame:
     """(key, print) of each text's windows, but for the common keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = common_table(strings)
         for batch in batches:
             prints = batch.column(0).to_numpy()
             for low, high in blocks(batch.column(1)):
-                keys, _, _, text = window_runs(*bytes_of(batch.column(1).slice(low, high - low)))
+                keys, _, _, text = window_runs(*bytes_of(batch.column(1).slice(low, high - low)), table)
                 if common is not None:
                     rare = ~_among(keys, common)
                     keys, text = keys[rare], text[rare]
@@ -89,10 +124,12 @@ def _text_keys(texts: DataFrame, common: np.ndarray | None = None) -> DataFrame:
     return texts.select("print", "text").mapInArrow(light(run), "key long, print long")
 
 
-def common_keys(texts: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """Keys that several different texts of a bounded sample have, sorted, and those likely to have more than `SORTED_BYTES`."""
-    share = min(1.0, SAMPLE / max(texts.count(), 1))
-    found = _text_keys(texts.sample(share, seed=1)).distinct().groupBy("key").count().where("count > 2")
+def common_keys(sample: DataFrame, share: float, strings: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Keys that several different texts of the sample have, sorted, and those likely to have more than `SORTED_BYTES`.
+
+    The sample is `share` of all texts.
+    """
+    found = _text_keys(sample, strings).distinct().groupBy("key").count().where("count > 2")
     top = found.orderBy(F.desc("count"), "key").limit(COMMON_KEYS).collect()
     crowded = [row.key for row in top if row["count"] / share * SEGMENT_BYTES > SORTED_BYTES]
     return np.sort(np.array([row.key for row in top], dtype=np.int64).view(np.uint64)), crowded
@@ -121,15 +158,16 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys[out]), pa.array(prints[out])], names=["key", "print"])
 
 
-def _segments(common: np.ndarray):
+def _segments(strings: np.ndarray, common: np.ndarray):
     """Of rows (doc, print, keys, text): the bytes under the windows of each shared key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = common_table(strings)
         for batch in batches:
             for low, high in blocks(batch.column(3)):
                 part = batch.slice(low, high - low)
                 data, texts = bytes_of(part.column(3))
-                keys, start, windows, text = window_runs(data, texts)
+                keys, start, windows, text = window_runs(data, texts, table)
                 wanted = _among(keys, common)
                 own = [np.sort(np.array(k or [], np.int64).view(np.uint64)) for k in part.column(2).to_pylist()]
                 edges = np.searchsorted(text, np.arange(len(own) + 1))
@@ -148,16 +186,14 @@ def _segments(common: np.ndarray):
     return run
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the suffix at each position in the order of the first `length` bytes, by prefix doubling."""
-    ranks, size = data.astype(np.int64), 1
-    while size < length:
-        step = min(size, length - size)
-        after = np.zeros_like(ranks)
-        after[: len(ranks) - step] = ranks[step:] + 1
-        ranks = np.unique(ranks * (ranks.max(initial=0) + 2) + after, return_inverse=True)[1]
-        size += step
-    return ranks
+def suffix_order(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes at `starts` by their first `LEAST_BYTES` bytes, equal ones by document; and where those bytes change."""
+    eight = np.ndarray(max(0, len(data) - 7), ">u8", data.tobytes(), strides=(1,))  # the eight bytes at each position, as a number
+    parts = [eight[starts + at].astype(np.uint64) for at in (*range(0, LEAST_BYTES - 8, 8), LEAST_BYTES - 8)]
+    order = np.lexsort((docs, *reversed(parts)))
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([np.diff(part[order]) != 0 for part in parts])
+    return order, np.flatnonzero(new)
 
 
 def earlier_factors(segments: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
@@ -171,9 +207,8 @@ def earlier_factors(segments: list[bytes], docs: np.ndarray) -> list[np.ndarray]
     at = np.r_[0, np.cumsum(sizes)]
     owner = np.repeat(np.arange(len(segments)), sizes)
     whole = np.arange(len(data)) + LEAST_BYTES <= at[owner + 1]
-    ranks, owned = suffix_ranks(data, LEAST_BYTES)[whole], docs[owner[whole]]
-    order = np.lexsort((owned, ranks))
-    stretch = np.flatnonzero(np.r_[True, np.diff(ranks[order]) > 0])
+    owned = docs[owner[whole]]
+    order, stretch = suffix_order(data, np.flatnonzero(whole), owned)
     first = np.empty_like(owned)
     first[order] = np.repeat(owned[order][stretch], np.diff(np.r_[stretch, len(order)]))
     return np.split(first < owned, np.cumsum(sizes - LEAST_BYTES + 1)[:-1])
@@ -292,13 +327,19 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signs = stored(texts.select("doc", "print").distinct(), "text-prints")
     firsts = signs.groupBy("print").agg(F.min("doc").alias("doc"))
 
-    common, crowded = common_keys(texts)
-    keys = _text_keys(texts, common).repartition("key").sortWithinPartitions("key", "print")
+    share = min(1.0, SAMPLE / max(texts.count(), 1))
+    sample = texts.sample(share, seed=1)
+    strings = common_strings(sample)
+    common, crowded = common_keys(sample, share, strings)
+    keys = _text_keys(texts, strings, common).repartition("key").sortWithinPartitions("key", "print")
     shared = keys.mapInArrow(light(_shared_only), "key long, print long").groupBy("print").agg(F.collect_set("key").alias("keys"))
+    shared = stored(shared, "shared-keys")
+    release_shuffles(docs.sparkSession)
     wanted = firsts.join(shared, "print", "left")
     told = texts.join(wanted, ["doc", "print"]).select("doc", "print", "keys", "text")
-    segments = told.mapInArrow(light(_segments(common)), "doc long, print long, start long, key long, segment binary")
+    segments = told.mapInArrow(light(_segments(strings, common)), "doc long, print long, start long, key long, segment binary")
     segments = stored(segments, "segments")
+    discard(shared)
     release_shuffles(docs.sparkSession)
 
     distinct = segments.groupBy("key", "segment").agg(F.min("doc").alias("doc"))
@@ -306,12 +347,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     factors = distinct.repartition("key", *spread).sortWithinPartitions("key").mapInArrow(light(_earlier(SORTED_BYTES, crowded)), "key long, segment binary, first long, earlier string")
     name = F.xxhash64("key", "segment").alias("name")
     left = [F.when(F.col("earlier") == "", F.col(c)).alias(c) for c in ("key", "segment")]
-    factors = stored(factors.select(name, "first", "earlier", *left), "factors")
+    factors = compared = stored(factors.select(name, "first", "earlier", *left), "factors")
+    dealt = []
     release_shuffles(docs.sparkSession)
     crowd = factors.where("earlier = ''").select("name", "first", "key", "segment")
     factors = factors.select("name", "first", F.expr("nullif(earlier, '')").alias("earlier"))
     if not crowd.isEmpty():
-        factors = factors.unionAll(stored(dealt_factors(crowd), "dealt-factors"))
+        dealt = [stored(dealt_factors(crowd), "dealt-factors")]
+        factors = factors.unionAll(*dealt)
         release_shuffles(docs.sparkSession)
     places = segments.select("doc", "print", "start", F.octet_length("segment").alias("size"), name).join(factors, "name")
     places = places.where("doc > first or earlier is not null")
@@ -325,6 +368,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spans = places.select("doc", "print", F.explode(marked).alias("span")).groupBy("doc", "print").agg(F.collect_set("span").alias("spans"))
     copies = signs.join(firsts.withColumnRenamed("doc", "first"), "print").select("doc", "print", (F.col("doc") > F.col("first")).alias("whole"))
     gone = stored(copies.join(spans, ["doc", "print"], "left").where("whole or spans is not null"), "removals")
+    discard(signs, segments, compared, *dealt)
     release_shuffles(docs.sparkSession)
 
     names = [free_name([*keep, "found_print"], n) for n in ("gone_doc", "gone_print")]

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -93,3 +94,18 @@ def test_a_passage_that_many_texts_share_is_no_key(spark):
     keys = _rarest_keys(spark.createDataFrame(texts, "node long, text string"))
     together = keys.groupBy("key").agg({"node": "collect_set"}).collect()
     assert {tuple(sorted(row[1])) for row in together if len(row[1]) > 1} == {(0, 1000), (1, 1001), (2, 1002)}
+
+
+def test_a_short_phrase_of_many_texts_is_no_key_of_passages():
+    rng = np.random.default_rng(3)
+    phrase = rng.integers(97, 123, 40, np.uint8)
+    data = np.concatenate([np.r_[rng.integers(97, 123, 60, np.uint8), phrase, rng.integers(97, 123, 60, np.uint8)] for _ in range(200)])
+    texts = np.arange(0, len(data) + 1, 160)
+    strings, counts = np.unique(repeated_passages._grams(data), return_counts=True)
+
+    def most_texts_of_a_key(common):
+        keys, _, _, text = repeated_passages.window_runs(data, texts, common)
+        return np.unique(np.unique(np.c_[keys, text.astype(np.uint64)], axis=0)[:, 0], return_counts=True)[1].max()
+
+    assert most_texts_of_a_key(None) > 20
+    assert most_texts_of_a_key(repeated_passages.common_table(strings[counts > 2])) <= 2
