@@ -7,11 +7,11 @@ last value (the session must set ``spark.sql.variant.allowDuplicateKeys``, see
 UTF-8 and empty or null bodies are not readable.
 
 Spark's JSON reader stops after the first complete value, so trailing text is
-caught by parsing the text twice, as ``[text]`` and as ``{"k":text}``.  Text
-made of one value plus leftovers fails at least one of the two: ``[v]`` only
+caught by parsing the text as ``[text]``, which also yields the value itself.
+Only a ``]`` can close that early, so text with one is parsed as ``{"k":text}``
+too.  One value plus leftovers fails at least one of the two: ``[v]`` only
 closes early when the leftovers start with ``]`` and ``{"k":v}`` only when
-they start with ``}`` or continue the object.  The first wrapper also yields
-the value itself.
+they start with ``}`` or continue the object.
 
 Spark's reader also takes ``+INF``, ``-INF`` and ``+Infinity`` as numbers,
 which strict JSON readers refuse; a payload using them outside a string is
@@ -46,7 +46,7 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_attempts(payload: Column | str) -> Column:
-    """Both wrapped parses of a payload: STRUCT<as_array VARIANT, member_ok BOOLEAN,
+    """The wrapped parses of a payload: STRUCT<as_array VARIANT, member_ok BOOLEAN,
     text_ok BOOLEAN>.  Use ``readable_value`` to turn it into the value."""
     body = _col(payload)
     text = body.cast("string")
@@ -54,7 +54,7 @@ def parse_attempts(payload: Column | str) -> Column:
     as_member = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), "variant", _STRICT)
     return F.struct(
         as_array.alias("as_array"),
-        as_member.isNotNull().alias("member_ok"),
+        F.when(text.contains("]"), as_member.isNotNull()).otherwise(F.lit(True)).alias("member_ok"),
         (body.isNotNull() & F.is_valid_utf8(body) & ~_lenient_numbers(text)).alias("text_ok"),
     )
 
@@ -170,9 +170,9 @@ def number_text(x: Column) -> Column:
     return F.coalesce(x.cast("double").cast("string"), F.lit("null"))
 
 
-def string_text(x: Column) -> Column:
-    """JSON text of a string value; NULL becomes ``null``."""
-    return F.coalesce(_key_text(x.cast("string")), F.lit("null"))
+def plain_text(x: Column) -> Column:
+    """JSON text of a value whose string form has nothing to escape, such as a date; NULL becomes ``null``."""
+    return F.coalesce(F.concat(F.lit('"'), x.cast("string"), F.lit('"')), F.lit("null"))
 
 
 def object_with(value: Column, replacements: dict[str, Column]) -> Column:
@@ -182,4 +182,13 @@ def object_with(value: Column, replacements: dict[str, Column]) -> Column:
         object_members(value), lambda k, _v: ~k.isin(list(replacements)))
     added = [F.concat(F.lit(f'"{k}":'), text) for k, text in replacements.items()]
     pieces = F.concat(_member_texts(members), F.array(*added))
-    return F.concat(F.lit("{"), F.array_join(pieces, ","), F.lit("}"))
+    rebuilt = F.concat(F.lit("{"), F.array_join(pieces, ","), F.lit("}"))
+    # An object with none of those members is written as a whole and only gets them at its end.
+    more = F.concat(F.lit(","), F.concat_ws(",", *added), F.lit("}"))
+    opened = F.transform(
+        F.array(F.to_json(value)),
+        lambda text: F.when(text.startswith('{"'), F.substring(text, F.lit(1), F.length(text) - 1)))[0]
+    none = F.lit(True)
+    for name in replacements:
+        none = none & field(value, name).isNull()
+    return F.coalesce(F.when(none, F.concat(opened, more)), rebuilt)

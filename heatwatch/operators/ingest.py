@@ -143,8 +143,8 @@ def enriched_message_text(enriched: DataFrame) -> Column:
     text = P.object_with(P.writable_value(F.col("_value"), F.col("payload")), {
         "feels_like_temperature": P.number_text(F.col("feels_like_temperature")),
         "warning_level": F.col("warning_level").cast("string"),
-        "time_id": P.string_text(F.col("time_id")),
-        "date_id": P.string_text(F.col("date_id").cast("string")),
+        "time_id": P.plain_text(F.col("time_id")),
+        "date_id": P.plain_text(F.col("date_id")),
     })
     return P.bare_nonfinite(text, F.col("payload"))
 
@@ -157,24 +157,46 @@ def encode_readings(records: DataFrame) -> DataFrame:
         enriched_message_text(enriched).alias("payload"))
 
 
-def relay(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split records into forwarded (readable JSON, re-serialised) and set aside.
+def enriched_messages(records: DataFrame) -> DataFrame:
+    """Every raw record with its ``_reason`` and, for a valid reading, the ``message``
+    (enriched JSON text) and its ``key`` (the location text).
 
-    Returns ``(forwarded, unreadable)``; nothing beyond readability is checked.
+    Holds texts only, so it is cheap to persist and to write from several times.
     """
-    return relay_parsed(with_parsed(records))
+    classified = classify_raw(records)
+    valid = F.col("_reason").isNull()
+    enriched = enrich(classified.select("*", *reading_columns(F.col("_value"))))
+    return enriched.select(
+        "source_partition", "source_offset", "received_at", "payload", "_reason",
+        F.when(valid, F.col("location")).alias("key"),
+        F.when(valid, enriched_message_text(enriched)).alias("message"))
 
 
-def relay_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``relay`` over records already carrying ``_value`` (``with_parsed``)."""
-    location = P.field(F.col("_value"), "location")
-    forwarded = parsed.where(F.col("_value").isNotNull()).select(
-        "source_partition", "source_offset", "received_at", P.as_text(location).alias("key"),
-        P.bare_nonfinite(F.to_json(P.writable_value(F.col("_value"), F.col("payload"))), F.col("payload")).alias("payload"))
-    rejected = parsed.where(F.col("_value").isNull()).select(
+def relayed_messages(records: DataFrame) -> DataFrame:
+    """Every record with its ``_reason`` (NULL if readable) and, if readable, the ``message``
+    (the payload, re-serialised) and its ``key`` (the location text)."""
+    value, payload = F.col("_value"), F.col("payload")
+    readable = value.isNotNull()
+    return with_parsed(records).select(
         "source_partition", "source_offset", "received_at", "payload",
-        F.lit(UNREADABLE).alias("reason"))
-    return forwarded, rejected
+        F.when(~readable, F.lit(UNREADABLE)).alias("_reason"),
+        P.as_text(P.field(value, "location")).alias("key"),
+        F.when(readable, P.bare_nonfinite(F.to_json(P.writable_value(value, payload)), payload)).alias("message"))
+
+
+def sent_messages(handled: DataFrame) -> DataFrame:
+    """The messages of ``relayed_messages`` or ``enriched_messages``, without the records set aside."""
+    return handled.where(F.col("_reason").isNull()).select(
+        "source_partition", "source_offset", "received_at", "key", F.col("message").alias("payload"))
+
+
+def relay(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split records into forwarded (readable JSON, re-serialised) and set aside.
+
+    Returns ``(forwarded, unreadable)``; nothing beyond readability is checked.
+    """
+    handled = relayed_messages(records)
+    return sent_messages(handled), rejected_records(handled)
 
 
 # ------------------------------------------------------------ enriched messages

@@ -108,17 +108,15 @@ def relay_stream(spark: SparkSession, raw_path: str | DataFrame, folders: Stream
     location) or else to ``forwarded``; set unreadable records aside in ``rejects``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = _persisted(fresh_records(batch, folders, batch_id))
-        parsed = _persisted(ingest.with_parsed(records))
-        forwarded, rejected = ingest.relay_parsed(parsed)
+        handled = _persisted(ingest.relayed_messages(fresh_records(batch, folders, batch_id)))
+        forwarded = ingest.sent_messages(handled)
         if into is None:
             batches.write_batch(forwarded, folders.path("forwarded"), batch_id)
         else:
             into.publish(forwarded, batch_id)
-        batches.write_batch(rejected, folders.path(REJECTS), batch_id)
-        _record_positions(records, folders, batch_id)
-        parsed.unpersist()
-        records.unpersist()
+        batches.write_batch(ingest.rejected_records(handled), folders.path(REJECTS), batch_id)
+        _record_positions(handled, folders, batch_id)
+        handled.unpersist()
 
     return run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
                        folders, handle, available_now, **kw)
@@ -138,13 +136,8 @@ def enrich_stream(spark: SparkSession, raw_path: str | DataFrame, folders: Strea
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = _persisted(fresh_records(batch, folders, batch_id))
-        classified = _persisted(ingest.classify_raw(records))
-        enriched = ingest.enrich(ingest.valid_readings(records, classified))
-        out = enriched.select(
-            "source_partition", "source_offset", "received_at",
-            F.col("location").alias("key"),
-            ingest.enriched_message_text(enriched).alias("payload"))
+        handled = _persisted(ingest.enriched_messages(fresh_records(batch, folders, batch_id)))
+        out = ingest.sent_messages(handled)
         if into is not None:
             into.publish(out, batch_id)
         elif keyed:
@@ -155,10 +148,9 @@ def enrich_stream(spark: SparkSession, raw_path: str | DataFrame, folders: Strea
                                 cluster_by=["key", "received_at", "source_partition", "source_offset"])
         else:
             batches.write_batch(out, folders.path("enriched"), batch_id)
-        batches.write_batch(ingest.rejected_records(classified), folders.path(REJECTS), batch_id)
-        _record_positions(records, folders, batch_id)
-        classified.unpersist()
-        records.unpersist()
+        batches.write_batch(ingest.rejected_records(handled), folders.path(REJECTS), batch_id)
+        _record_positions(handled, folders, batch_id)
+        handled.unpersist()
 
     return run_batches(read_message_stream(spark, raw_path, kw.pop("max_files_per_trigger", None)),
                        folders, handle, available_now, **kw)
@@ -204,8 +196,7 @@ def load_handler(folders: StreamFolders, base_top_id: int,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = _persisted(fresh_records(batch, folders, batch_id))
-        classified = _persisted(classify(records))
+        classified = _persisted(classify(fresh_records(batch, folders, batch_id)))
         earlier = batches.read_batches(spark, folders.path("progress"), before=batch_id)
         after = base_top_id
         if earlier is not None:
@@ -219,9 +210,8 @@ def load_handler(folders: StreamFolders, base_top_id: int,
         progress = spark.range(1).select(F.lit(last).cast("long").alias("last_id"))
         batches.write_batch(to_rejects(classified), folders.path(REJECTS), batch_id)
         batches.write_batch(progress, folders.path("progress"), batch_id)
-        _record_positions(records, folders, batch_id)
+        _record_positions(classified, folders, batch_id)
         classified.unpersist()
-        records.unpersist()
 
     return handle
 

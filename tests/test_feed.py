@@ -14,6 +14,7 @@ from heatwatch.schemas import FACT_COLUMNS, FACT_SCHEMA, MESSAGE_LOG_SCHEMA
 from heatwatch.sources import batches, ledger
 from heatwatch.sources.kafka import as_message_log, as_topic_records
 from heatwatch.sources.warehouse import scan_facts, table_path
+from heatwatch.streaming import jobs as streams
 from heatwatch.streaming.feed import LiveFeed
 from tests.compare import assert_same_rows
 
@@ -61,6 +62,23 @@ def test_stages_stop_and_restart_without_loss_or_repeats(spark, scratch):
     assert reasons == {"relay": ["unreadable"] * 8, "enrich": ["missing_field"] * 8, "load": []}
 
 
+@pytest.mark.parametrize("job", [streams.relay_stream, streams.enrich_stream])
+def test_published_texts_are_written_once(spark, scratch, job):
+    """A topic may read the messages several times, as for sorting; that must not decode the payloads again."""
+    log = os.path.join(scratch, "log")
+    _arrive(spark, log, range(10))
+    published = []
+
+    class Topic:
+        def publish(self, messages, batch_id):
+            last_step = messages._jdf.queryExecution().optimizedPlan().simpleString(1000)
+            published.append((last_step, messages.count()))
+
+    job(spark, log, streams.StreamFolders(os.path.join(scratch, "job")), into=Topic())
+    assert [count for _, count in published] == [9 if job is streams.relay_stream else 8]
+    assert "json" not in published[0][0]
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_feed_loads_what_the_direct_job_loads(spark, request, folder):
     data = request.getfixturevalue(folder)
