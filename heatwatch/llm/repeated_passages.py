@@ -34,6 +34,8 @@ LEAST_BYTES, GRAM = 50, 24
 SAMPLE, COMMON_KEYS = 4000, 100_000
 #: Common strings are known by so many bits of their hash. A rare one taken for common is so in every text.
 COMMON_BITS = 22
+#: Bytes of texts whose keys are compared together. Their keys take about as many bytes.
+PART_BYTES = 8 << 20
 #: Segment bytes that are sorted together. The windows of a key with more are dealt out.
 SORTED_BYTES = 1 << 20
 #: Bytes under all windows that hold one string with the smallest hash.
@@ -107,8 +109,8 @@ def common_strings(sample: DataFrame) -> np.ndarray:
     return np.array([row.string for row in top], np.int64).view(np.uint64)
 
 
-def _text_keys(texts: DataFrame, strings: np.ndarray, common: np.ndarray | None = None) -> DataFrame:
-    """(key, print) of each text's windows, but for the common keys."""
+def _text_keys(texts: DataFrame, strings: np.ndarray) -> DataFrame:
+    """(key, print) of each text's windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = common_table(strings)
@@ -116,9 +118,6 @@ def _text_keys(texts: DataFrame, strings: np.ndarray, common: np.ndarray | None
             prints = batch.column(0).to_numpy()
             for low, high in blocks(batch.column(1)):
                 keys, _, _, text = window_runs(*bytes_of(batch.column(1).slice(low, high - low)), table)
-                if common is not None:
-                    rare = ~_among(keys, common)
-                    keys, text = keys[rare], text[rare]
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(prints[low + text])], names=["key", "print"])
 
     return texts.select("print", "text").mapInArrow(light(run), "key long, print long")
@@ -135,27 +134,41 @@ def common_keys(sample: DataFrame, share: float, strings: np.ndarray) -> tuple[n
     return np.sort(np.array([row.key for row in top], dtype=np.int64).view(np.uint64)), crowded
 
 
-def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (key, print) in order, those whose key has more than one print.
+def _dealt_keys(strings: np.ndarray, common: np.ndarray, parts: int):
+    """Of rows (print, text): the keys of all windows and their texts' prints, as one row of bytes for each part of the keys.
 
-    Remembers one row between batches: the last key's, while all its rows so far have one print.
+    A key's part depends on the key only. Common keys are left out.
     """
-    held: tuple[int, int] | None = None
-    shared: int | None = None  # the last key, if it is known to have several prints
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys, prints = (batch.column(i).to_numpy() for i in (0, 1))
-        if held:
-            keys, prints = np.r_[held[0], keys], np.r_[held[1], prints]
-        new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        sizes = np.diff(np.r_[new, len(keys)])
-        several = prints[new] != prints[new + sizes - 1]
-        several[0] |= keys[0] == shared
-        last = keys[-1]
-        held, shared = (None, last) if several[-1] else ((last, prints[-1]), None)
-        out = np.repeat(several, sizes)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[out]), pa.array(prints[out])], names=["key", "print"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = common_table(strings)
+        for batch in batches:
+            prints, found = batch.column(0).to_numpy(), []
+            for low, high in blocks(batch.column(1)):
+                keys, _, _, text = window_runs(*bytes_of(batch.column(1).slice(low, high - low)), table)
+                rare = ~_among(keys, common)
+                found.append((keys[rare], prints[low + text[rare]]))
+            if not found:
+                continue
+            keys, owners = (np.concatenate(column) for column in zip(*found))
+            part = (keys % np.uint64(parts)).astype(np.int32)  # the first bits are small in most keys, the last ones are even
+            order = np.argsort(part, kind="stable")
+            given, first = np.unique(part[order], return_index=True)
+            ends = pa.py_buffer((np.r_[first, len(keys)] * 8).astype(np.int32))
+            packed = [pa.Array.from_buffers(pa.binary(), len(given), [None, ends, pa.py_buffer(column[order])]) for column in (keys, owners)]
+            yield pa.RecordBatch.from_arrays([pa.array(given), *packed], names=["part", "keys", "prints"])
+
+    return run
+
+
+def _shared_keys(part: pa.Table) -> pa.Table:
+    """(key, print) of those keys of one part that have more than one print."""
+    keys, prints = (np.concatenate([bytes_of(chunk)[0] for chunk in part.column(i).chunks]).view(np.int64) for i in (1, 2))
+    order = np.argsort(keys)
+    keys, prints = keys[order], prints[order]
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    several = np.repeat(np.minimum.reduceat(prints, new) != np.maximum.reduceat(prints, new), np.diff(np.r_[new, len(keys)]))
+    return pa.table({"key": keys[several], "print": prints[several]})
 
 
 def _segments(strings: np.ndarray, common: np.ndarray):
@@ -297,21 +310,25 @@ def dealt_factors(crowd: DataFrame) -> DataFrame:
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows (..., text, whole, spans): the text's bytes without the spans, and how many and what went."""
     for batch in batches:
-        *kept, texts, whole, spans = batch.columns
-        out: tuple[list, ...] = ([], [], [], [])
-        for text, all_of_it, gone in zip(texts.cast(pa.binary()).to_pylist(), whole.to_pylist(), spans.to_pylist()):
-            merged: list[list[int]] = [[0, len(text)]] if all_of_it else []
-            for start, end in sorted((s["start"], s["end"]) for s in gone or () if not all_of_it):
-                if merged and start <= merged[-1][1]:
-                    merged[-1][1] = max(end, merged[-1][1])
-                else:
-                    merged.append([start, end])
-            edges = [0, *(x for span in merged for x in span), len(text)]
-            rest = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])])
-            for column, value in zip(out, (len(text), len(text) - len(rest), len(merged), rest)):
-                column.append(value)
-        found = [pa.array(c, pa.int64()) for c in out[:3]] + [pa.array(out[3], pa.binary())]
-        yield pa.RecordBatch.from_arrays([*kept, *found], names=[*batch.schema.names[: len(kept)], "n_bytes", "n_removed", "n_spans", "kept"])
+        for low, high in blocks(batch.column(batch.num_columns - 3)):
+            *kept, texts, whole, spans = batch.slice(low, high - low).columns
+            data, at = bytes_of(texts)
+            owner = np.repeat(at[:-1], spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            starts, ends = (owner + pc.struct_field(spans.flatten(), [i]).to_numpy(zero_copy_only=False) for i in (0, 1))
+            all_of_it = np.flatnonzero(whole.fill_null(False).to_numpy(zero_copy_only=False))
+            steps = np.zeros(len(data) + 1, np.int32)
+            np.add.at(steps, np.r_[starts, at[all_of_it]], 1)
+            np.subtract.at(steps, np.r_[ends, at[all_of_it + 1]], 1)
+            gone = np.cumsum(steps[:-1], dtype=np.int32) > 0
+            begins = gone.copy()
+            begins[1:] &= ~gone[:-1]
+            begins[at[:-1][at[:-1] < len(data)]] = gone[at[:-1][at[:-1] < len(data)]]  # no span runs from one text into the next
+            removed = np.searchsorted(np.flatnonzero(gone), at)
+            n_spans = np.diff(np.searchsorted(np.flatnonzero(begins), at))
+            edges = pa.py_buffer((at - removed).astype(np.int32))
+            rest = pa.Array.from_buffers(pa.binary(), len(texts), [None, edges, pa.py_buffer(data[~gone])])
+            found = [pa.array(np.diff(at)), pa.array(np.diff(removed)), pa.array(n_spans), rest]
+            yield pa.RecordBatch.from_arrays([*kept, *found], names=[*batch.schema.names[: len(kept)], "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -327,12 +344,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signs = stored(texts.select("doc", "print").distinct(), "text-prints")
     firsts = signs.groupBy("print").agg(F.min("doc").alias("doc"))
 
-    share = min(1.0, SAMPLE / max(texts.count(), 1))
+    count, size = texts.agg(F.count("text"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    share = min(1.0, SAMPLE / max(count, 1))
     sample = texts.sample(share, seed=1)
     strings = common_strings(sample)
     common, crowded = common_keys(sample, share, strings)
-    keys = _text_keys(texts, strings, common).repartition("key").sortWithinPartitions("key", "print")
-    shared = keys.mapInArrow(light(_shared_only), "key long, print long").groupBy("print").agg(F.collect_set("key").alias("keys"))
+    keys = texts.select("print", "text").mapInArrow(light(_dealt_keys(strings, common, size // PART_BYTES + 1)), "part int, keys binary, prints binary")
+    shared = keys.groupBy("part").applyInArrow(_shared_keys, "key long, print long").groupBy("print").agg(F.collect_set("key").alias("keys"))
     shared = stored(shared, "shared-keys")
     release_shuffles(docs.sparkSession)
     wanted = firsts.join(shared, "print", "left")

@@ -109,3 +109,16 @@ def test_a_short_phrase_of_many_texts_is_no_key_of_passages():
 
     assert most_texts_of_a_key(None) > 20
     assert most_texts_of_a_key(repeated_passages.common_table(strings[counts > 2])) <= 2
+
+
+def test_keys_of_many_windows_travel_in_few_rows():
+    """Texts made up for the test: two share a passage, the third shares nothing."""
+    rng = np.random.default_rng(5)
+    passage, *own = ("".join(map(chr, rng.integers(97, 123, 4000))) for _ in range(4))
+    texts = pa.RecordBatch.from_arrays([pa.array([1, 2, 3]), pa.array([own[0] + passage, passage + own[1], own[2]])], names=["print", "text"])
+    none = np.empty(0, np.uint64)
+    rows = pa.Table.from_batches([*repeated_passages._dealt_keys(none, none, 4)(iter([texts]))])
+    assert rows.num_rows == 4
+    found = pa.concat_tables([repeated_passages._shared_keys(rows.slice(i, 1)) for i in range(4)]).to_pydict()
+    keys = repeated_passages.window_runs(np.frombuffer(passage.encode(), np.uint8), np.array([0, 4000]), repeated_passages.common_table(none))[0].view(np.int64)
+    assert set(keys.tolist()) == set(found["key"]) and set(found["print"]) == {1, 2}
