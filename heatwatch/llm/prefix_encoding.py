@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from heatwatch.llm.blocks import Worker, per_document
+from heatwatch.llm.blocks import Worker, bytes_of, per_document
 from heatwatch.llm.vocabulary import Recent, Vocabulary, kept, read_vocabulary
 
 #: Chunks, and as many words, that a process remembers; pairs of tokens and choices of the next one.
@@ -29,6 +32,9 @@ AHEAD = 5
 #: Stands for the mark at a word's end, as one character that no byte maps to.
 END = "␂"
 
+#: Between ids, and between decoded tokens; of a type whose arrays may exceed 2 GB.
+SPACE = pa.scalar(" ", pa.large_string())
+
 FIELDS = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("decoded", "string")
 DIGESTS = T.StructType().add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
 
@@ -137,37 +143,51 @@ class TrieEncoder:
         return found
 
 
-def _joined(parts: list[tuple[str, str]]) -> tuple[str, str]:
-    """Ids and decoded texts of parts that follow one another."""
-    if len(parts) == 1:
-        return parts[0]
-    ids, texts = zip(*parts) if parts else ((), ())
-    return " ".join(ids), " ".join(texts)
-
-
 class TextCoder:
-    """Encodes whole texts to ids and decodes those, remembering the chunks and words it has met."""
+    """Encodes whole texts to ids, remembering the chunks and words it has met, and decodes those."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary, self.trie = vocabulary, TrieEncoder(vocabulary)
+        #: Each token's id as the four bytes that it takes in an array of ids.
+        self.coded = {token: np.int32(n).tobytes() for token, n in (self.trie.ids | vocabulary.specials).items()}
         names = {n: token for token, n in (vocabulary.ids | vocabulary.specials).items()}
-        #: Each token's id as a decimal, and what that decodes to: its string, as this vocabulary has no decoder.
-        self.coded = {token: (str(n), names[n]) for token, n in (self.trie.ids | vocabulary.specials).items()}
+        #: What each id decodes to: its token's string, as this vocabulary has no decoder. Ids as decimals.
+        self.names = pa.array([names.get(n, "") for n in range(max(names) + 1)], pa.large_string())
+        self.decimals = pa.array([str(n) for n in range(len(self.names))], pa.large_string())
         self.chunks, self.words = Recent(REMEMBERED), Recent(REMEMBERED)
 
-    def code(self, texts: list[str]) -> Iterator[tuple[str, str]]:
-        """For each text its ids, as decimals joined by spaces, and the text decoded from them."""
-        specials, coded, chunks, words = self.vocabulary.specials, self.coded, self.chunks, self.words
+    def code(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Each distinct chunk is looked up once, however often the texts have it."""
+        parts = self.vocabulary.chunks_of(texts)
+        distinct = parts.values.dictionary_encode()
+        found = self._chunks(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, at = bytes_of(pa.array(found, pa.large_binary()).take(distinct.indices))
+        return pa.ListArray.from_arrays(pa.array(at[parts.offsets] // 4, pa.int32()), pa.array(ids.view(np.int32)))
+
+    def _chunks(self, wanted: list[str]) -> list[bytes]:
+        """The ids of each of the distinct chunks `wanted`."""
+        coded, chunks, words = self.coded, self.chunks, self.words
         chunks.tidy()
         words.tidy()
-        texts_chunks = [[*self.vocabulary.chunks(text)] for text in texts]
-        new = {c: self.vocabulary.words(c) for c in set().union(*texts_chunks) if c not in chunks and c not in chunks.earlier and c not in specials}
-        found = self.trie.encode({w for parts in new.values() for w in parts if not words.has(w)})
-        words.update({word: _joined([coded[token] for token in tokens]) for word, tokens in found.items()})
-        chunks.update({chunk: _joined([words[word] for word in parts]) for chunk, parts in new.items()})
-        chunks.update({special: coded[special] for special in specials})
-        for parts in texts_chunks:
-            yield _joined([chunks[chunk] for chunk in parts])
+        chunks.update({special: coded[special] for special in self.vocabulary.specials})
+        new = {chunk: self.vocabulary.words(chunk) for chunk in chunks.unknown(wanted)}
+        found = self.trie.encode(words.unknown(set(chain.from_iterable(new.values()))))
+        words.update({word: b"".join([coded[token] for token in tokens]) for word, tokens in found.items()})
+        chunks.update({chunk: b"".join([words[word] for word in parts]) for chunk, parts in new.items()})
+        return [chunks[chunk] for chunk in wanted]
+
+    def decimal(self, ids: pa.ListArray) -> pa.Array:
+        """The ids of each text as decimals, joined by spaces."""
+        return _joined(ids, self.decimals)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text decoded from the ids of each text."""
+        return _joined(ids, self.names)
+
+
+def _joined(ids: pa.ListArray, strings: pa.Array) -> pa.Array:
+    """The strings at the places `ids`, joined by spaces."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, strings.take(ids.values)), SPACE)
 
 
 def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,9 +201,8 @@ def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "do
         coder = kept(TextCoder, vocabulary)
 
         def work(texts: pa.Array) -> list[pa.Array]:
-            coded = [*coder.code(texts.to_pylist())]
-            ids = [[*map(int, ids.split())] for ids, _ in coded]
-            return [pa.array(ids, pa.list_(pa.int32())), pa.array([text for _, text in coded], pa.string())]
+            ids = coder.code(texts)
+            return [ids, coder.decode(ids).cast(pa.string())]
 
         return work
 
@@ -199,15 +218,11 @@ def encoding_digests(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc
 
     def start() -> Worker:
         coder = kept(TextCoder, vocabulary)
-        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        digests = lambda texts: pa.array([hashlib.sha256(text).hexdigest() for text in texts.cast(pa.large_binary()).to_pylist()], pa.string())
 
         def work(texts: pa.Array) -> list[pa.Array]:
-            counts, ids, decoded = [], [], []
-            for joined, text in coder.code(texts.to_pylist()):
-                counts.append(joined.count(" ") + 1 if joined else 0)
-                ids.append(digest(joined))
-                decoded.append(digest(text))
-            return [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+            ids = coder.code(texts)
+            return [pc.list_value_length(ids).cast(pa.int64()), digests(coder.decimal(ids)), digests(coder.decode(ids))]
 
         return work
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import filterfalse
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from heatwatch.llm.blocks import KEPT, USED
@@ -30,8 +33,13 @@ class Recent(dict):
         self[key] = value
         return value
 
-    def has(self, key) -> bool:
-        return key in self or key in self.earlier
+    def unknown(self, keys: Iterable) -> list:
+        """Those of the keys without a result; the others count as met just now."""
+        new = [*filterfalse(self.__contains__, keys)]
+        if self.earlier:
+            self.update({key: self.earlier[key] for key in filter(self.earlier.__contains__, new)})
+            new = [*filterfalse(self.__contains__, new)]
+        return new
 
     def tidy(self) -> None:
         """Forget the older half once the newer one is full."""
@@ -94,6 +102,12 @@ class Vocabulary:
         else:
             yield from text.split()
 
+    def chunks_of(self, texts: pa.Array) -> pa.ListArray:
+        """The chunks of every text; an empty text may have an empty one."""
+        if any(pc.any(pc.match_substring(texts, odd)).as_py() for odd in (*self.specials, *SEPARATORS)):
+            return pa.array([[*self.chunks(text)] for text in texts.to_pylist()], pa.list_(pa.large_string()))
+        return pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts)).cast(pa.list_(pa.large_string()))
+
     def words(self, chunk: str) -> list[str]:
         """The words of a chunk that holds no special string, in lower case and normal form C."""
         if chunk.isascii():

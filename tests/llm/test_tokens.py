@@ -4,12 +4,13 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from heatwatch.llm.blocks import light
-from heatwatch.llm.prefix_encoding import TextCoder, TrieEncoder, encoding_digests
+from heatwatch.llm.prefix_encoding import TextCoder, TrieEncoder, encoded_documents, encoding_digests
 from heatwatch.llm.token_counts import token_counts
 from heatwatch.llm.vocabulary import kept, read_vocabulary
 
@@ -50,6 +51,23 @@ def test_a_word_is_encoded_token_by_token(path, monkeypatch):
     assert len(looked_up) < len("international") and "".join(tokens).startswith("international")
 
 
+def test_a_chunk_is_looked_up_once_however_often_texts_have_it(path, monkeypatch):
+    coder, asked, texts = TextCoder(read_vocabulary(path)), [], ["the idea, the  idea", "", " idea, the"]
+    found = coder._chunks
+    monkeypatch.setattr(coder, "_chunks", lambda wanted: asked.extend(wanted) or found(wanted))
+    library = Tokenizer.from_file(path)
+    assert coder.code(pa.array(texts)).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(filter(None, asked)) == ["idea", "idea,", "the"]
+
+
+def test_encoded_documents_hold_ids_and_decoded_texts(spark, path):
+    library = Tokenizer.from_file(path)
+    docs = spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string")
+    for row in encoded_documents(docs, read_vocabulary(path)).collect():
+        ids = library.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids
+        assert (row.ids, row.decoded) == (ids, library.decode(ids, skip_special_tokens=False))
+
+
 def test_a_process_forgets_its_words_once_it_does_other_work(path):
     vocabulary = read_vocabulary(path)
 
